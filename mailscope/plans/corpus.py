@@ -170,3 +170,11 @@ def stratified_split(spark: SparkSession, base_dir: str) -> DataFrame:
 def random_split(spark: SparkSession, base_dir: str) -> DataFrame:
     """Seeded random 80/20 split of every corpus row."""
     return S.random_split(corpus(spark, base_dir).select(*CORPUS_COLUMNS))
+
+
+def corpus_replay(spark: SparkSession, base_dir: str, n: int | None = None) -> DataFrame:
+    """The corpus replayed as wire-email JSON lines; ``n=None`` replays every record."""
+    from mailscope.session import job_folder
+    from mailscope.streaming.ingest import replay_corpus
+
+    return replay_corpus(corpus(spark, base_dir), n, job_folder(spark, "corpus-replay") + "/lines")

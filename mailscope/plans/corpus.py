@@ -153,7 +153,8 @@ def label_cast(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each raw label text, its numeric value, how many rows carry it and whether it is usable."""
     return (corpus(spark, base_dir).groupBy("label").agg(F.count(F.lit(1)).alias("rows"))
             .withColumn("label_value", label_value("label"))
-            .select("label", "label_value", "rows", F.col("label_value").isin(0.0, 1.0).alias("usable")))
+            .select("label", "label_value", "rows",
+                    F.coalesce(F.col("label_value").isin(0.0, 1.0), F.lit(False)).alias("usable")))
 
 
 def hash_split(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -178,3 +179,59 @@ def corpus_replay(spark: SparkSession, base_dir: str, n: int | None = None) -> D
     from mailscope.streaming.ingest import replay_corpus
 
     return replay_corpus(corpus(spark, base_dir), n, job_folder(spark, "corpus-replay") + "/lines")
+
+
+# ---- reference SQL (DuckDB dialect) over the stored tables as views ---------
+
+_TRIM = "trim({c}, ' \t\n\r' || chr(11) || chr(12))"
+
+CORPUS_COUNT_SQL = "SELECT count(*) AS records FROM labelled_mail"
+
+LABEL_CAST_SQL = r"""
+SELECT label, try_cast(""" + _TRIM.format(c="label") + r""" AS DOUBLE) AS label_value, count(*) AS rows,
+       coalesce(try_cast(""" + _TRIM.format(c="label") + r""" AS DOUBLE) IN (0.0, 1.0), false) AS usable
+FROM labelled_mail GROUP BY label
+"""
+
+CORPUS_PROFILE_SQL = r"""
+WITH l AS (SELECT *, try_cast(""" + _TRIM.format(c="label") + r""" AS DOUBLE) AS label_value FROM labelled_mail),
+d AS (SELECT label_value, count(*) AS distinct_rows FROM (SELECT DISTINCT * FROM l) GROUP BY label_value)
+SELECT l.label_value, count(*) AS rows, any_value(d.distinct_rows) AS distinct_rows,
+       count(*) FILTER (WHERE sender IS NULL) AS null_sender, count(*) FILTER (WHERE subject IS NULL) AS null_subject,
+       count(*) FILTER (WHERE body IS NULL) AS null_body, count(*) FILTER (WHERE urls = '1') AS with_links,
+       avg(length(body)) AS mean_body_length
+FROM l JOIN d ON l.label_value IS NOT DISTINCT FROM d.label_value GROUP BY l.label_value
+"""
+
+HASH_SPLIT_SQL = r"""
+WITH k AS (SELECT *, concat_ws(chr(31), coalesce(sender, ''), coalesce(receiver, ''), coalesce(date, ''),
+                               coalesce(subject, ''), coalesce(body, ''), coalesce(urls, ''), coalesce(label, '')) AS key
+           FROM labelled_mail)
+SELECT sender, receiver, date, subject, body, urls, label,
+       CASE WHEN CAST(('0x' || substr(md5(key), 1, 8)) AS UBIGINT) % 100 < 20 THEN 'test' ELSE 'train' END AS split
+FROM k
+"""
+
+EMAIL_STRUCTURAL_FEATURES_SQL = r"""
+WITH d AS (SELECT coalesce(sender, 'unknown') AS sender, coalesce(subject, '') AS subject, coalesce(body, '') AS body
+           FROM labelled_mail),
+f AS (SELECT *, regexp_extract_all(body, 'https?://[^ \t\n\x0B\f\r<>''"]+') AS url_list FROM d)
+SELECT sender, subject, body,
+       CAST(length(regexp_replace(sender, '[^0-9]', '', 'g')) AS INTEGER) AS sender_digits,
+       CAST(length(subject) AS INTEGER) AS subj_len,
+       CAST(length(regexp_replace(subject, '[a-zA-Z0-9 ]', '', 'g')) AS INTEGER) AS subj_spec,
+       CAST(regexp_matches(body, '(^|[^\p{L}\p{Nd}_])[0-9]{1,3}(\.[0-9]{1,3}){3}($|[^\p{L}\p{Nd}_])') AS INTEGER) AS body_ip,
+       url_list, CAST(len(url_list) AS INTEGER) AS url_count
+FROM f
+"""
+
+VOCAB_STRUCTURAL_FEATURES_SQL = r"""
+WITH d AS (SELECT sender, coalesce(subject, '') AS subject, coalesce(body, '') AS body FROM labelled_mail)
+SELECT sender, subject, body,
+       CAST(coalesce(length(regexp_replace(sender, '[^\p{Nd}]', '', 'g')), 0) AS INTEGER) AS sender_digits,
+       CAST(length(subject) AS INTEGER) AS subj_len,
+       CAST(length(regexp_replace(subject, '[^!$]', '', 'g')) AS INTEGER) AS subj_bang_dollar,
+       CAST(regexp_matches(body, 'https?://([0-9]{1,3}\.){3}[0-9]{1,3}') AS INTEGER) AS body_ip_url,
+       substr(body, 1, 1000) AS body_1000
+FROM d
+"""

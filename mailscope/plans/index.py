@@ -164,3 +164,125 @@ def subject_request_apply(spark: SparkSession, base_dir: str) -> DataFrame:
 def subject_access_export(spark: SparkSession, base_dir: str) -> DataFrame:
     """For each access request, every stored email naming the address and its role."""
     return PV.access_export(index(spark, base_dir), read_table(spark, base_dir, "subject_requests"))
+
+
+# ---- reference SQL (DuckDB dialect) over the stored tables as views ---------
+
+_ADDRESS_SQL = "lower(trim(CASE WHEN regexp_matches({c}, '<[^>]*>') THEN regexp_extract({c}, '<([^>]*)>', 1) ELSE {c} END, ' \t\n\r' || chr(11) || chr(12)))"
+
+THREAT_TREND_SQL = r"""
+SELECT CAST(date AT TIME ZONE 'UTC' AS DATE) AS day, count(*) AS emails,
+       count(*) FILTER (WHERE prediction = 1.0) AS phishing,
+       count(*) FILTER (WHERE prediction = 1.0) / count(*) AS rate
+FROM mail_index WHERE date IS NOT NULL GROUP BY 1
+"""
+
+TOP_SENDERS_SQL = r"""
+WITH a AS (SELECT """ + _ADDRESS_SQL.format(c="sender") + r""" AS address, prediction FROM mail_index),
+c AS (SELECT address, count(*) AS emails, count(*) FILTER (WHERE prediction = 1.0) AS phishing FROM a GROUP BY 1)
+SELECT CAST(row_number() OVER (ORDER BY emails DESC, address) AS INTEGER) AS rank, address, emails, phishing
+FROM c ORDER BY emails DESC, address LIMIT 20
+"""
+
+EMAIL_SEARCH_SQL = r"""
+WITH m AS (
+  SELECT * FROM mail_index
+  WHERE prediction = 1.0 AND date >= TIMESTAMPTZ '2024-03-01 00:00:00+00' AND date < TIMESTAMPTZ '2024-04-01 00:00:00+00'
+    AND (contains(lower(coalesce(subject, '')), 'account') OR contains(lower(coalesce(body, '')), 'account'))
+    AND (contains(lower(coalesce(subject, '')), 'verify') OR contains(lower(coalesce(body, '')), 'verify')))
+SELECT CAST(row_number() OVER (ORDER BY date DESC, message_id ASC NULLS LAST, doc_id) AS INTEGER) AS rank,
+       doc_id, message_id, date, sender, subject, prediction
+FROM m ORDER BY date DESC, message_id ASC NULLS LAST, doc_id LIMIT 50
+"""
+
+ACCURACY_SQL = r"""
+SELECT count(*) AS rows, count(*) FILTER (WHERE prediction = label) AS correct,
+       CASE WHEN count(*) = 0 THEN NULL ELSE count(*) FILTER (WHERE prediction = label) / count(*) END AS accuracy
+FROM mail_index WHERE label IN (0.0, 1.0)
+"""
+
+CONFUSION_MATRIX_SQL = r"""
+WITH g AS (SELECT l AS label, p AS prediction FROM (VALUES (0.0), (1.0)) a(l), (VALUES (0.0), (1.0)) b(p))
+SELECT CAST(g.label AS DOUBLE) AS label, CAST(g.prediction AS DOUBLE) AS prediction,
+       (SELECT count(*) FROM mail_index m WHERE m.label = g.label AND m.prediction = g.prediction) AS rows
+FROM g
+"""
+
+_AUC_BODY = r"""
+d AS (SELECT {g} probability[2] AS s, label FROM mail_index WHERE label IN (0.0, 1.0)),
+r AS (SELECT {g} label, rank() OVER (PARTITION BY {p} ORDER BY s) AS lo,
+             count(*) OVER (PARTITION BY {p}, s) AS ties FROM d),
+t AS (SELECT {g} sum(CASE WHEN label = 1.0 THEN lo + (ties - 1) / 2.0 ELSE 0 END) AS rank_sum,
+             count(*) FILTER (WHERE label = 1.0) AS positives, count(*) FILTER (WHERE label = 0.0) AS negatives
+      FROM r GROUP BY ALL)
+"""
+
+ROC_AUC_SQL = "WITH " + _AUC_BODY.format(g="", p="1") + r"""
+SELECT positives, negatives,
+       CASE WHEN positives > 0 AND negatives > 0
+            THEN (rank_sum - positives * (positives + 1) / 2.0) / (positives * negatives) END AS auc
+FROM t
+"""
+
+CLASSIFICATION_REPORT_SQL = r"""
+WITH m AS (SELECT * FROM mail_index WHERE label IN (0.0, 1.0)),
+c AS (SELECT cls, count(*) FILTER (WHERE label = cls AND prediction = cls) AS tp,
+             count(*) FILTER (WHERE prediction = cls) AS pred, count(*) FILTER (WHERE label = cls) AS act
+      FROM m, (VALUES (0.0), (1.0)) v(cls) GROUP BY cls),
+p AS (SELECT cls, act AS support,
+             CASE WHEN pred = 0 THEN 0.0 ELSE tp / pred END AS precision,
+             CASE WHEN act = 0 THEN 0.0 ELSE tp / act END AS recall FROM c),
+f AS (SELECT *, CASE WHEN precision + recall = 0 THEN 0.0 ELSE 2 * precision * recall / (precision + recall) END AS f1 FROM p),
+tot AS (SELECT sum(support) AS n FROM f)
+SELECT CASE WHEN cls = 0 THEN '0' ELSE '1' END AS class, precision, recall, f1, support FROM f
+UNION ALL SELECT 'macro avg', avg(precision), avg(recall), avg(f1), (SELECT n FROM tot) FROM f
+UNION ALL SELECT 'weighted avg',
+       CASE WHEN (SELECT n FROM tot) = 0 THEN 0.0 ELSE sum(precision * support) / (SELECT n FROM tot) END,
+       CASE WHEN (SELECT n FROM tot) = 0 THEN 0.0 ELSE sum(recall * support) / (SELECT n FROM tot) END,
+       CASE WHEN (SELECT n FROM tot) = 0 THEN 0.0 ELSE sum(f1 * support) / (SELECT n FROM tot) END,
+       (SELECT n FROM tot) FROM f
+"""
+
+MODEL_VERSION_METRICS_SQL = "WITH " + _AUC_BODY.format(g="model_version,", p="model_version") + r""",
+v AS (SELECT model_version, count(*) AS documents, count(*) FILTER (WHERE prediction = 1.0) AS flagged,
+             count(*) FILTER (WHERE label IN (0.0, 1.0)) AS labelled,
+             count(*) FILTER (WHERE label IN (0.0, 1.0) AND prediction = label) AS correct
+      FROM mail_index GROUP BY 1)
+SELECT v.model_version, documents, flagged, flagged / documents AS flag_rate, labelled,
+       CASE WHEN labelled = 0 THEN NULL ELSE correct / labelled END AS accuracy,
+       CASE WHEN positives > 0 AND negatives > 0
+            THEN (rank_sum - positives * (positives + 1) / 2.0) / (positives * negatives) END AS auc
+FROM v LEFT JOIN t ON v.model_version = t.model_version
+"""
+
+PII_PSEUDONYMIZE_SQL = r"""
+SELECT doc_id,
+       CASE WHEN sender IS NULL THEN NULL ELSE sha256('unit-test-secret:' || """ + _ADDRESS_SQL.format(c="sender") + r""") END AS sender,
+       CASE WHEN receiver IS NULL THEN NULL ELSE sha256('unit-test-secret:' || """ + _ADDRESS_SQL.format(c="receiver") + r""") END AS receiver,
+       date, subject, body, prediction
+FROM mail_index
+"""
+
+RETENTION_APPLY_SQL = r"""
+WITH r AS (SELECT *, coalesce(date, indexed_at) AS ref FROM mail_index),
+f AS (SELECT *, coalesce(ref < TIMESTAMPTZ '2024-07-01 00:00:00+00' - INTERVAL 30 DAYS, false) AS content_cleared,
+             coalesce(ref < TIMESTAMPTZ '2024-07-01 00:00:00+00' - INTERVAL 6 MONTHS, false) AS anonymized FROM r)
+SELECT doc_id, message_id,
+       CASE WHEN anonymized THEN NULL ELSE sender END AS sender,
+       CASE WHEN anonymized THEN NULL ELSE receiver END AS receiver,
+       date,
+       CASE WHEN content_cleared THEN NULL ELSE subject END AS subject,
+       CASE WHEN content_cleared THEN NULL ELSE body END AS body,
+       prediction, content_cleared, anonymized
+FROM f
+"""
+
+SUBJECT_ACCESS_EXPORT_SQL = r"""
+WITH q AS (SELECT request_id, lower(trim(address, ' \t\n\r' || chr(11) || chr(12))) AS addr FROM subject_requests
+           WHERE lower(trim(kind, ' \t\n\r' || chr(11) || chr(12))) = 'access' AND address IS NOT NULL),
+d AS (SELECT *, """ + _ADDRESS_SQL.format(c="sender") + " AS sa, " + _ADDRESS_SQL.format(c="receiver") + r""" AS ra FROM mail_index)
+SELECT q.request_id, d.doc_id,
+       CASE WHEN d.sa = q.addr AND d.ra = q.addr THEN 'both' WHEN d.sa = q.addr THEN 'sender' ELSE 'receiver' END AS role,
+       d.message_id, d.date, d.subject, d.prediction
+FROM q JOIN d ON d.sa = q.addr OR d.ra = q.addr
+"""

@@ -71,3 +71,34 @@ def approx_distinct_senders(spark: SparkSession, base_dir: str) -> DataFrame:
     return (decoded.groupBy(F.to_date("timestamp").alias("day"))
             .agg(F.count(F.lit(1)).alias("records"),
                  F.approx_count_distinct(address_of("sender"), rsd=0.01).alias("senders")))
+
+
+# ---- reference SQL (DuckDB dialect) over the stored tables as views ---------
+
+# Distinct topic records decoded to the email fields; shared by the link SQL.
+DECODED_TOPIC_SQL = r"""
+rec AS (SELECT DISTINCT "partition", "offset", "timestamp", value FROM mail_topic),
+txt AS (SELECT "partition", "offset", "timestamp", try(decode(value)) AS t FROM rec),
+obj AS (SELECT *, coalesce(try(json_type(t)) = 'OBJECT', false) AS is_object FROM txt),
+dec AS (
+  SELECT "partition", "offset", "timestamp", is_object,
+         CASE WHEN is_object THEN json_extract_string(t, '$.message_id') END AS message_id,
+         CASE WHEN is_object THEN json_extract_string(t, '$.sender') END AS sender,
+         CASE WHEN is_object THEN json_extract_string(t, '$.receiver') END AS receiver,
+         CASE WHEN is_object THEN json_extract_string(t, '$.subject') END AS subject,
+         CASE WHEN is_object THEN json_extract_string(t, '$.body') END AS body,
+         CASE WHEN is_object THEN json_extract_string(t, '$.urls') END AS urls,
+         CASE WHEN is_object THEN json_extract_string(t, '$.label') END AS label
+  FROM obj)
+"""
+
+RAW_QUARANTINE_SQL = r"""
+WITH rec AS (SELECT DISTINCT "partition", "offset", "timestamp", value FROM mail_topic),
+txt AS (SELECT *, try(decode(value)) AS t FROM rec),
+chk AS (SELECT *, coalesce(try(json_type(t)) = 'OBJECT', false) AS is_object,
+               try(json_extract_string(t, '$.message_id')) AS mid FROM txt)
+SELECT "partition", "offset", "timestamp",
+       CASE WHEN NOT is_object THEN 'not_json_object' ELSE 'missing_message_id' END AS reason
+FROM chk
+WHERE NOT is_object OR coalesce(length(mid), 0) = 0
+"""

@@ -120,6 +120,26 @@ def model_version_metrics(spark: SparkSession, base_dir: str) -> DataFrame:
             .select("model_version", "documents", "flagged", "flag_rate", "labelled", "accuracy", "auc"))
 
 
+def sender_domain_reputation(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per sender domain: stored emails, distinct senders, phishing verdicts and rate, first and last seen.
+
+    The domain is the part of the sender address after its last ``@``
+    (``unknown`` senders and addresses without ``@`` keep the whole address).
+    One aggregation with map-side combining; a bulk-mailing domain is
+    pre-aggregated in every partition before the shuffle.
+    """
+    docs = index(spark, base_dir).withColumn("address", address_of("sender"))
+    domain = F.regexp_replace("address", r"^.*@", "")
+    seen = F.coalesce("date", "indexed_at")
+    return (docs.groupBy(domain.alias("domain"))
+            .agg(F.count(F.lit(1)).alias("emails"),
+                 F.count_distinct("address").alias("senders"),
+                 F.count_if(F.col("prediction") == 1.0).alias("phishing"),
+                 F.min(seen).alias("first_seen"), F.max(seen).alias("last_seen"))
+            .withColumn("rate", F.col("phishing") / F.col("emails"))
+            .select("domain", "emails", "senders", "phishing", "rate", "first_seen", "last_seen"))
+
+
 def encode_json(df: DataFrame) -> DataFrame:
     """Each row as one JSON object under a null key, ready for a topic.
 
@@ -286,3 +306,12 @@ SELECT q.request_id, d.doc_id,
        d.message_id, d.date, d.subject, d.prediction
 FROM q JOIN d ON d.sa = q.addr OR d.ra = q.addr
 """
+
+SENDER_DOMAIN_REPUTATION_SQL = r"""
+WITH a AS (SELECT *, """ + _ADDRESS_SQL.format(c="sender") + r""" AS address FROM mail_index),
+d AS (SELECT *, regexp_replace(address, '^.*@', '') AS domain, coalesce(date, indexed_at) AS seen FROM a)
+SELECT domain, count(*) AS emails, count(DISTINCT address) AS senders,
+       count(*) FILTER (WHERE prediction = 1.0) AS phishing, min(seen) AS first_seen, max(seen) AS last_seen,
+       count(*) FILTER (WHERE prediction = 1.0) / count(*) AS rate
+FROM d GROUP BY domain
+"""

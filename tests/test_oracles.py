@@ -19,6 +19,7 @@ CASES = [
     ("roc_auc", index.roc_auc, index.ROC_AUC_SQL),
     ("classification_report", index.classification_report, index.CLASSIFICATION_REPORT_SQL),
     ("model_version_metrics", index.model_version_metrics, index.MODEL_VERSION_METRICS_SQL),
+    ("sender_domain_reputation", index.sender_domain_reputation, index.SENDER_DOMAIN_REPUTATION_SQL),
     ("pii_pseudonymize", index.pii_pseudonymize, index.PII_PSEUDONYMIZE_SQL),
     ("retention_apply", index.retention_apply, index.RETENTION_APPLY_SQL),
     ("subject_access_export", index.subject_access_export, index.SUBJECT_ACCESS_EXPORT_SQL),

@@ -70,8 +70,13 @@ def decode_values(records: DataFrame, keep: list[str] | None = None) -> DataFram
 
 
 def decode_topic(topic: DataFrame) -> DataFrame:
-    """Distinct records of a landed topic, decoded."""
-    return decode_values(distinct_records(topic))
+    """Distinct records of a landed topic, decoded.
+
+    Values are decoded before the records are de-duplicated. Copies decode to
+    equal rows, and the de-duplication then shuffles only the decoded fields a
+    job goes on to use (Catalyst prunes the rest), not whole JSON values.
+    """
+    return decode_values(topic).dropDuplicates(RECORD_KEY)
 
 
 def fill_defaults(decoded: DataFrame, defaults: dict | None = None) -> DataFrame:

@@ -130,3 +130,10 @@ def quality_counts(topic: DataFrame) -> DataFrame:
                  F.count_if(obj & F.col("label").isin("0", "1")).alias("labelled"))
             .select("day", "rows", "records", (F.col("rows") - F.col("records")).alias("landed_twice"),
                     "not_object", "no_message_id", "bad_date", "labelled"))
+
+
+def route_records(topic: DataFrame, quarantine_dir: str) -> DataFrame:
+    """Append quarantined records to their own table and return the valid ones unchanged."""
+    valid, quarantined = split_quarantine(topic)
+    quarantined.write.mode("append").parquet(quarantine_dir)
+    return valid

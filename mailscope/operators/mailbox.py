@@ -58,3 +58,23 @@ def updated_seen(seen: DataFrame, delivered_ids: DataFrame) -> DataFrame:
     new = delivered_ids.select("id").join(seen.select("id"), "id", "left_anti").distinct() \
         .select("id", F.lit(True).alias("added"))
     return old.unionByName(new)
+
+
+def run_poll(listing: DataFrame, messages: DataFrame, seen_dir: str, landing_dir: str) -> DataFrame:
+    """One polling run: deliver new emails to the ingest landing, then record their ids.
+
+    Delivered emails are written as JSON lines first; only after that write
+    succeeds are their ids appended to the seen table, so a failed run leaves
+    them unseen for the next one. Ids listed without a fetched detail stay
+    unseen. Returns the delivered emails.
+    """
+    spark = listing.sparkSession
+    try:
+        seen = spark.read.parquet(seen_dir)
+    except Exception:
+        seen = spark.createDataFrame([], "id string")
+    delivered = deliverable(unseen(listing, seen), messages).checkpoint(eager=True)
+    delivered.select(F.to_json(F.struct("sender", "receiver", "date", "subject", "body")).alias("value")) \
+        .write.mode("append").text(landing_dir)
+    delivered.select("id").write.mode("append").parquet(seen_dir)
+    return delivered

@@ -147,3 +147,34 @@ def apply_subject_requests(index: DataFrame, requests: DataFrame) -> DataFrame:
                     F.when(F.col("_ro") == "correct", F.col("_rv")).otherwise(F.col("receiver")).alias("receiver"),
                     (F.coalesce(F.col("_so") == "correct", F.lit(False))
                      | F.coalesce(F.col("_ro") == "correct", F.lit(False))).alias("corrected")))
+
+
+def apply_retention_to_store(spark, index_dir: str, as_of: str) -> str:
+    """Rewrite a stored index (versioned snapshots) with the retention rules; returns the new snapshot."""
+    from mailscope.sources import store
+
+    current = store.read_current(spark, index_dir)
+    kept = retention(current, as_of).drop("content_cleared", "anonymized")
+    return store.write_next(kept.select(*current.columns), index_dir)
+
+
+def apply_requests_to_store(spark, index_dir: str, requests: DataFrame, log_dir: str) -> str:
+    """Rewrite a stored index with erasure and correction requests and log the requests applied.
+
+    The log gets one row per applicable request (``request_id, kind, address``)
+    with the time it was applied; the index gets a new snapshot.
+    """
+    from mailscope.sources import store
+
+    current = store.read_current(spark, index_dir)
+    outcome = apply_subject_requests(current, requests)
+    rewritten = (current.join(outcome.select("doc_id", F.col("sender").alias("_s"), F.col("receiver").alias("_r")),
+                              "doc_id")
+                 .withColumn("sender", F.col("_s")).withColumn("receiver", F.col("_r"))
+                 .select(*current.columns))
+    path = store.write_next(rewritten, index_dir)
+    applied = (normalized_requests(requests)
+               .where(F.col("kind").isin("erase", "correct") & F.col("address").isNotNull())
+               .select("request_id", "kind", "address", F.current_timestamp().alias("applied_at")))
+    applied.write.mode("append").parquet(log_dir)
+    return path

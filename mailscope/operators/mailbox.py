@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mailscope.operators.ingest import mailbox_to_wire
+from mailscope.session import cut_lineage
 
 
 def listed_ids(listing: DataFrame) -> DataFrame:
@@ -73,7 +74,7 @@ def run_poll(listing: DataFrame, messages: DataFrame, seen_dir: str, landing_dir
         seen = spark.read.parquet(seen_dir)
     except Exception:
         seen = spark.createDataFrame([], "id string")
-    delivered = deliverable(unseen(listing, seen), messages).checkpoint(eager=True)
+    delivered = cut_lineage(deliverable(unseen(listing, seen), messages))
     delivered.select(F.to_json(F.struct("sender", "receiver", "date", "subject", "body")).alias("value")) \
         .write.mode("append").text(landing_dir)
     delivered.select("id").write.mode("append").parquet(seen_dir)

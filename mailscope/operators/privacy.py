@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mailscope.functions.text import address_of, strip_space
-from mailscope.session import shared_root
+from mailscope.session import cut_lineage, shared_root
 
 
 def pseudonym(col, secret: str) -> Column:
@@ -127,7 +127,7 @@ def request_outcomes(requests: DataFrame) -> DataFrame:
                          F.when(F.col("ptr").isNull(), F.lit(None).cast("long")).otherwise(F.col("ptr2")).alias("ptr"),
                          F.coalesce("outcome", "o2").alias("outcome"),
                          F.when(F.col("outcome").isNotNull(), F.col("value")).otherwise(F.col("v2")).alias("value")))
-        state = state.checkpoint(eager=True)
+        state = cut_lineage(state)
     first = (r.groupBy("address").agg(F.min(F.struct("o", "request_id")).alias("m"))
              .select("address", F.col("m.request_id").alias("request_id")))
     return first.join(state, "request_id").select("address", "outcome", "value")

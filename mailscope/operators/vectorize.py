@@ -105,11 +105,15 @@ def fit_vocabulary(docs: DataFrame, terms_col: str, top: int = VOCAB_SIZE,
     ``min_df`` and ``max_df`` are inclusive shares of the document count,
     applied before the top-k cut. Returns ``term, rank, total, df, idf``.
     """
-    per_doc = (docs.select(F.col(terms_col).alias("terms"))
-               .select(F.explode(F.array_distinct("terms")).alias("term"), "terms")
-               .select("term", F.size(F.filter("terms", lambda x: x == F.col("term"))).alias("n")))
-    stats = per_doc.groupBy("term").agg(F.sum("n").cast("long").alias("total"),
-                                        F.count(F.lit(1)).alias("df"))
+    # one linear explode per document: every occurrence adds to the total, and
+    # each distinct term of the document adds one to its document frequency
+    terms = F.col(terms_col)
+    marks = F.concat(F.transform(terms, lambda t: F.struct(t.alias("term"), F.lit(1).alias("occ"), F.lit(0).alias("doc"))),
+                     F.transform(F.array_distinct(terms),
+                                 lambda t: F.struct(t.alias("term"), F.lit(0).alias("occ"), F.lit(1).alias("doc"))))
+    per_doc = docs.select(F.explode(marks).alias("m")).select("m.*")
+    stats = per_doc.groupBy("term").agg(F.sum("occ").cast("long").alias("total"),
+                                        F.sum("doc").cast("long").alias("df"))
     n_docs = docs.agg(F.count(F.lit(1)).alias("n_docs"))
     stats = stats.crossJoin(F.broadcast(n_docs))
     if min_df is not None:

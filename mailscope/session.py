@@ -57,3 +57,17 @@ def shared_root(spark: SparkSession) -> str:
 def job_folder(spark: SparkSession, name: str) -> str:
     """A fresh folder under the shared root for one run of one job."""
     return f"{shared_root(spark)}/mailscope/{name}-{uuid.uuid4().hex}"
+
+
+def cut_lineage(df):
+    """Materialize ``df`` into the shared checkpoint folder and continue from there.
+
+    The rows are cached while the checkpoint is written, so the plan runs once
+    rather than once to count and again to write. The checkpoint survives the
+    loss of executors, unlike a cache.
+    """
+    shared_root(df.sparkSession)
+    cached = df.persist()
+    saved = cached.checkpoint(eager=True)
+    cached.unpersist()
+    return saved

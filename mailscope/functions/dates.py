@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from mailscope.functions.text import _c, strip_space
 
 ISO_FORM = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?(Z|[+-][0-9]{2}:?[0-9]{2})?$"
+ISO_ZONE = r"(Z|[+-][0-9]{2}:?[0-9]{2})$"
 HEADER_WEEKDAY = r"^[A-Za-z]+,[ \t]*"
 HEADER_COMMENT = r"[ \t]*\([^()]*\)$"
 HEADER_FORM = r"^[0-9]{1,2} [A-Za-z]{3} [0-9]{4} [0-9]{2}:[0-9]{2}:[0-9]{2} [+-][0-9]{4}$"
@@ -27,10 +28,14 @@ OUTPUT_FORMAT = "yyyy-MM-dd'T'HH:mm:ss'Z'"
 
 
 def parse_date_text(col) -> Column:
-    """Timestamp of a date text, or null when it is not in a readable form."""
+    """Timestamp of a date text, or null when it is not in a readable form.
+
+    ISO texts without a zone are read as UTC whatever the session time zone.
+    """
     text = strip_space(_c(col))
     header = F.regexp_replace(F.regexp_replace(text, HEADER_WEEKDAY, ""), HEADER_COMMENT, "")
-    return (F.when(text.rlike(ISO_FORM), text.try_cast("timestamp"))
+    iso = F.when(text.rlike(ISO_ZONE), text).otherwise(F.concat(text, F.lit("Z")))
+    return (F.when(text.rlike(ISO_FORM), iso.try_cast("timestamp"))
              .when(header.rlike(HEADER_FORM), F.try_to_timestamp(header, F.lit(HEADER_PATTERN))))
 
 
@@ -53,3 +58,8 @@ def format_utc(ts_col) -> Column:
 def normalize_date_text(col) -> Column:
     """A free-form date text normalized to one UTC format, or null."""
     return format_utc(parse_date_text(col))
+
+
+def utc_date(ts_col) -> Column:
+    """The UTC calendar date of an instant, whatever the session time zone."""
+    return F.to_date(F.to_utc_timestamp(_c(ts_col), F.current_timezone()))

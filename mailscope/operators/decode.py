@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mailscope import schemas
-from mailscope.functions.dates import epoch_seconds, parse_date_text
+from mailscope.functions.dates import epoch_seconds, parse_date_text, utc_date
 from mailscope.functions.text import label_value
 
 RECORD_KEY = ["partition", "offset"]
@@ -121,7 +121,7 @@ def quality_counts(topic: DataFrame) -> DataFrame:
                        F.first("value").alias("value")))
     decoded = decode_values(per_record, keep=["copies", "timestamp"])
     obj = F.col("is_object")
-    return (decoded.groupBy(F.to_date("timestamp").alias("day"))
+    return (decoded.groupBy(utc_date("timestamp").alias("day"))
             .agg(F.sum("copies").alias("rows"),
                  F.count(F.lit(1)).alias("records"),
                  F.count_if(~obj).alias("not_object"),

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from mailscope import schemas
+from mailscope.functions.dates import utc_date
 from mailscope.functions.text import address_of
 from mailscope.operators import metrics as M
 from mailscope.operators import privacy as PV
@@ -27,7 +28,7 @@ def phishing_score(df: DataFrame) -> DataFrame:
 def threat_trend(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per UTC day: stored emails, phishing verdicts and the phishing rate."""
     docs = index(spark, base_dir).where(F.col("date").isNotNull())
-    return (docs.groupBy(F.to_date("date").alias("day"))
+    return (docs.groupBy(utc_date("date").alias("day"))
             .agg(F.count(F.lit(1)).alias("emails"), F.count_if(F.col("prediction") == 1.0).alias("phishing"))
             .withColumn("rate", F.col("phishing") / F.col("emails")))
 

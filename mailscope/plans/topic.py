@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from mailscope.functions.dates import utc_date
 from mailscope.functions.text import address_of
 from mailscope.operators import decode as D
 from mailscope.sources import read_table
@@ -68,7 +69,7 @@ def approx_distinct_senders(spark: SparkSession, base_dir: str) -> DataFrame:
     aggregation buffer per day instead of a shuffle of all addresses.
     """
     decoded = D.decode_topic(topic(spark, base_dir)).where(F.col("is_object") & F.col("sender").isNotNull())
-    return (decoded.groupBy(F.to_date("timestamp").alias("day"))
+    return (decoded.groupBy(utc_date("timestamp").alias("day"))
             .agg(F.count(F.lit(1)).alias("records"),
                  F.approx_count_distinct(address_of("sender"), rsd=0.01).alias("senders")))
 

@@ -183,7 +183,7 @@ def corpus_replay(spark: SparkSession, base_dir: str, n: int | None = None) -> D
 
 # ---- reference SQL (DuckDB dialect) over the stored tables as views ---------
 
-_TRIM = "trim({c}, ' \t\n\r' || chr(11) || chr(12))"
+_TRIM = "trim({c}, ' ' || chr(9) || chr(10) || chr(11) || chr(12) || chr(13))"
 
 CORPUS_COUNT_SQL = "SELECT count(*) AS records FROM labelled_mail"
 

@@ -189,7 +189,7 @@ def subject_access_export(spark: SparkSession, base_dir: str) -> DataFrame:
 
 # ---- reference SQL (DuckDB dialect) over the stored tables as views ---------
 
-_ADDRESS_SQL = "lower(trim(CASE WHEN regexp_matches({c}, '<[^>]*>') THEN regexp_extract({c}, '<([^>]*)>', 1) ELSE {c} END, ' \t\n\r' || chr(11) || chr(12)))"
+_ADDRESS_SQL = "lower(trim(CASE WHEN regexp_matches({c}, '<[^>]*>') THEN regexp_extract({c}, '<([^>]*)>', 1) ELSE {c} END, ' ' || chr(9) || chr(10) || chr(11) || chr(12) || chr(13)))"
 
 THREAT_TREND_SQL = r"""
 SELECT CAST(date AT TIME ZONE 'UTC' AS DATE) AS day, count(*) AS emails,
@@ -299,8 +299,8 @@ FROM f
 """
 
 SUBJECT_ACCESS_EXPORT_SQL = r"""
-WITH q AS (SELECT request_id, lower(trim(address, ' \t\n\r' || chr(11) || chr(12))) AS addr FROM subject_requests
-           WHERE lower(trim(kind, ' \t\n\r' || chr(11) || chr(12))) = 'access' AND address IS NOT NULL),
+WITH q AS (SELECT request_id, lower(trim(address, ' ' || chr(9) || chr(10) || chr(11) || chr(12) || chr(13))) AS addr FROM subject_requests
+           WHERE lower(trim(kind, ' ' || chr(9) || chr(10) || chr(11) || chr(12) || chr(13))) = 'access' AND address IS NOT NULL),
 d AS (SELECT *, """ + _ADDRESS_SQL.format(c="sender") + " AS sa, " + _ADDRESS_SQL.format(c="receiver") + r""" AS ra FROM mail_index)
 SELECT q.request_id, d.doc_id,
        CASE WHEN d.sa = q.addr AND d.ra = q.addr THEN 'both' WHEN d.sa = q.addr THEN 'sender' ELSE 'receiver' END AS role,

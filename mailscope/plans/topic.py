@@ -103,3 +103,32 @@ SELECT "partition", "offset", "timestamp",
 FROM chk
 WHERE NOT is_object OR coalesce(length(mid), 0) = 0
 """
+
+FILL_DEFAULTS_SQL = "WITH " + DECODED_TOPIC_SQL + r"""
+SELECT "partition", "offset", message_id, coalesce(sender, 'unknown') AS sender, receiver,
+       coalesce(subject, '') AS subject, coalesce(body, '') AS body, coalesce(urls, '0') AS urls,
+       try_cast(trim(label, ' ' || chr(9) || chr(10) || chr(11) || chr(12) || chr(13)) AS DOUBLE) AS label
+FROM dec
+"""
+
+REPLAY_GROUPS_SQL = r"""
+WITH rec AS (SELECT DISTINCT "partition", "offset", "timestamp", value FROM mail_topic),
+txt AS (SELECT "partition", "offset", "timestamp", try(decode(value)) AS t FROM rec),
+obj AS (SELECT * FROM txt WHERE coalesce(try(json_type(t)) = 'OBJECT', false)),
+c AS (SELECT "partition", "offset", "timestamp",
+             json_extract_string(t, '$.message_id') AS message_id,
+             json_extract_string(t, '$.sender') AS sender, json_extract_string(t, '$.receiver') AS receiver,
+             CASE WHEN json_type(t, '$.date') = 'VARCHAR' THEN json_extract_string(t, '$.date')
+                  WHEN json_type(t, '$.date') = 'NULL' THEN NULL
+                  ELSE CAST(json_extract(t, '$.date') AS VARCHAR) END AS date_text,
+             json_extract_string(t, '$.subject') AS subject, json_extract_string(t, '$.body') AS body
+      FROM obj),
+g AS (SELECT count(*) AS records, count(DISTINCT message_id) AS message_ids,
+             count(DISTINCT message_id) + max(CASE WHEN message_id IS NULL THEN 1 ELSE 0 END) AS id_values,
+             min("timestamp") AS first_seen, max("timestamp") AS last_seen,
+             arg_min("partition", ("timestamp", "partition", "offset")) AS first_partition,
+             arg_min("offset", ("timestamp", "partition", "offset")) AS first_offset
+      FROM c GROUP BY sender, receiver, date_text, subject, body)
+SELECT first_partition, first_offset, records, message_ids, first_seen, last_seen
+FROM g WHERE records >= 2 AND id_values >= 2
+"""

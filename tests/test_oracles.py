@@ -6,6 +6,10 @@ from mailscope.plans import corpus, index, links, mailbox, topic
 from tests.oracle import assert_same
 
 CASES = [
+    ("fill_defaults", topic.fill_defaults, topic.FILL_DEFAULTS_SQL),
+    ("replay_groups", topic.replay_groups, topic.REPLAY_GROUPS_SQL),
+    ("approx_top_link_hosts", links.approx_top_link_hosts, links.APPROX_TOP_LINK_HOSTS_SQL),
+    ("sender_link_risk", links.sender_link_risk, links.SENDER_LINK_RISK_SQL),
     ("url_components", links.url_components, links.URL_COMPONENTS_SQL),
     ("link_findings", links.link_findings, links.LINK_FINDINGS_SQL),
     ("link_host_summary", links.link_host_summary, links.LINK_HOST_SUMMARY_SQL),

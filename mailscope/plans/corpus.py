@@ -115,19 +115,30 @@ def vocab_feature_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def corpus_profile(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Per numeric label value: rows, distinct rows, missing fields, links, mean body length."""
-    df = corpus(spark, base_dir).withColumn("label_value", label_value("label"))
-    per_row = (df.groupBy(*CORPUS_COLUMNS, "label_value")
-               .agg(F.count(F.lit(1)).alias("copies")))
+    """Per numeric label value: rows, distinct rows, missing fields, links, mean body length.
+
+    Each row is reduced before the shuffle to a digest of its seven fields plus
+    the few flags and the body length the profile needs; rows that are equal
+    share all of them, so counting per digest counts copies exactly.
+    """
+    from mailscope.plans.topic import content_digest
+
+    df = corpus(spark, base_dir)
+    slim = df.select(
+        content_digest(CORPUS_COLUMNS).alias("row"), label_value("label").alias("label_value"),
+        F.col("sender").isNull().alias("no_sender"), F.col("subject").isNull().alias("no_subject"),
+        F.col("body").isNull().alias("no_body"), F.coalesce(F.col("urls") == "1", F.lit(False)).alias("links"),
+        F.length("body").alias("body_len"))
+    per_row = slim.groupBy(*slim.columns).agg(F.count(F.lit(1)).alias("copies"))
+    c = F.col("copies")
     return (per_row.groupBy("label_value")
-            .agg(F.sum("copies").alias("rows"),
+            .agg(F.sum(c).alias("rows"),
                  F.count(F.lit(1)).alias("distinct_rows"),
-                 F.sum(F.when(F.col("sender").isNull(), F.col("copies")).otherwise(0)).alias("null_sender"),
-                 F.sum(F.when(F.col("subject").isNull(), F.col("copies")).otherwise(0)).alias("null_subject"),
-                 F.sum(F.when(F.col("body").isNull(), F.col("copies")).otherwise(0)).alias("null_body"),
-                 F.sum(F.when(F.col("urls") == "1", F.col("copies")).otherwise(0)).alias("with_links"),
-                 (F.sum(F.length("body") * F.col("copies")) /
-                  F.sum(F.when(F.col("body").isNotNull(), F.col("copies")))).alias("mean_body_length")))
+                 F.sum(F.when(F.col("no_sender"), c).otherwise(0)).alias("null_sender"),
+                 F.sum(F.when(F.col("no_subject"), c).otherwise(0)).alias("null_subject"),
+                 F.sum(F.when(F.col("no_body"), c).otherwise(0)).alias("null_body"),
+                 F.sum(F.when(F.col("links"), c).otherwise(0)).alias("with_links"),
+                 (F.sum(F.col("body_len") * c) / F.sum(F.when(~F.col("no_body"), c))).alias("mean_body_length")))
 
 
 def date_normalize(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -39,16 +39,26 @@ def raw_quality_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     return D.quality_counts(topic(spark, base_dir))
 
 
+def content_digest(cols: list[str]):
+    """SHA-256 of the fields serialized as one JSON object (null fields omitted).
+
+    Equal contents, nulls included, give equal digests; grouping by the digest
+    shuffles 32 bytes per row instead of whole message bodies.
+    """
+    return F.unhex(F.sha2(F.to_json(F.struct(*[F.col(c) for c in cols])), 256))
+
+
 def replay_groups(spark: SparkSession, base_dir: str) -> DataFrame:
     """Email contents that reached the topic more than once under different ids.
 
-    Grouping by the five content fields is an aggregation with a map-side
-    partial step; the earliest record is picked with ``min`` over a struct, so
-    a content shared by many records is never gathered into one task.
+    Records are grouped by a digest of their five content fields, computed
+    before the shuffle. Every aggregate has a map-side partial step and the
+    earliest record is picked with ``min`` over a struct, so a content shared
+    by many records is never gathered into one task.
     """
     decoded = D.decode_topic(topic(spark, base_dir)).where("is_object")
     content = ["sender", "receiver", "date_text", "subject", "body"]
-    groups = (decoded.groupBy(*content)
+    groups = (decoded.groupBy(content_digest(content).alias("content"))
               .agg(F.count(F.lit(1)).alias("records"),
                    F.count_distinct("message_id").alias("message_ids"),
                    F.max(F.col("message_id").isNull().cast("int")).alias("has_null_id"),

@@ -62,14 +62,20 @@ def host_summary(links: DataFrame) -> DataFrame:
 
 
 def sender_risk(decoded: DataFrame) -> DataFrame:
-    """Per sender address: emails, emails with links and emails with a flagged link."""
+    """Per sender address: emails, emails with links and emails with a flagged link.
+
+    ``decoded`` may still hold copies of a record: each record is first reduced
+    to its key, address and two flags, and copies are dropped on those small
+    rows before the per-address aggregation.
+    """
     per_email = decoded.where(F.col("is_object") & F.col("sender").isNotNull()).select(
+        "partition", "offset",
         address_of("sender").alias("address"),
         url_list("body").alias("urls"))
     per_email = per_email.select(
-        "address",
+        "partition", "offset", "address",
         (F.size("urls") > 0).alias("has_link"),
-        F.exists("urls", lambda u: F.size(U.findings(u)) > 0).alias("has_flag"))
+        F.exists("urls", lambda u: F.size(U.findings(u)) > 0).alias("has_flag")).distinct()
     return (per_email.groupBy("address")
             .agg(F.count(F.lit(1)).alias("emails"),
                  F.count_if("has_link").alias("with_links"),

@@ -8,9 +8,11 @@ import uuid
 from pyspark.sql import SparkSession
 
 # Settings every job relies on: UTC time, adaptive execution (runtime join
-# strategy, partition coalescing, skew splitting) and ANSI-safe parsing through
-# the try_* functions.
+# strategy, partition coalescing, skew splitting) and RocksDB for streaming
+# state (de-duplication keys and open windows live off the JVM heap).
 DEFAULT_CONF = {
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",

@@ -50,6 +50,8 @@ def shared_root(spark: SparkSession) -> str:
     if not current:
         current = sc.getConf().get("spark.checkpoint.dir", None)
     if not current:
+        if not sc.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
         current = tempfile.mkdtemp(prefix="mailscope-")
         sc.setCheckpointDir(current)
         current = sc.getCheckpointDir() or current

@@ -15,8 +15,6 @@ vectorizer.
 
 from __future__ import annotations
 
-import math
-
 from pyspark.ml import PipelineModel
 from pyspark.ml.feature import (CountVectorizerModel, ElementwiseProduct, HashingTF, IDF,
                                 Normalizer, StopWordsRemover, Tokenizer)
@@ -141,6 +139,3 @@ def vocabulary_stages(vocab_rows: list, terms_col: str, output_col: str) -> list
         Normalizer(p=2.0, inputCol=f"{output_col}_raw", outputCol=output_col),
     ]
 
-
-def smoothed_idf(n_docs: int, df: int) -> float:
-    return math.log((n_docs + 1) / (df + 1)) + 1

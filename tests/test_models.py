@@ -1,6 +1,5 @@
 """Model invariants: vector width, probabilities, save/load equality and held-out quality."""
 
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
 from mailscope.operators import metrics as M

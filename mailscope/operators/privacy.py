@@ -29,15 +29,31 @@ def tagged_fields(field_tags: DataFrame, dataset: str, tag: str = "pii") -> list
     return sorted(r["field_path"] for r in rows)
 
 
-def pseudonymize(df: DataFrame, fields: list[str], secret: str) -> DataFrame:
+def masked(col) -> Column:
+    """The address with letters and digits masked, keeping its shape and domain punctuation."""
+    return F.mask(address_of(col), F.lit("X"), F.lit("x"), F.lit("n"), F.lit(None).cast("string"))
+
+
+def pseudonymize(df: DataFrame, fields: list[str], secret: str | None = None, method: str = "hash") -> DataFrame:
+    """Replace the listed personal fields: keyed pseudonyms (``hash``) or masks (``mask``)."""
     present = [f for f in fields if f in df.columns]
+    if method == "mask":
+        return df.withColumns({f: masked(f) for f in present})
+    if secret is None:
+        raise ValueError("keyed pseudonyms need a secret")
     return df.withColumns({f: pseudonym(f, secret) for f in present})
 
 
+# Columns derived from message content, cleared together with subject and body
+# when a stored table carries them.
+DERIVED_CONTENT = ["url_list", "subject_tokens", "subject_clean", "body_tokens", "body_clean"]
+
+
 def retention(df: DataFrame, as_of: str, content_days: int = 30, anonymize_months: int = 6) -> DataFrame:
     """Clear content after ``content_days`` and addresses after ``anonymize_months``.
 
     The age reference is ``date``, or ``indexed_at`` when ``date`` is null.
+    Token and URL-list columns, when present, are cleared with the content.
     Applying the rule twice gives the same result as applying it once.
     """
     ref = F.coalesce(F.col("date"), F.col("indexed_at"))
@@ -54,6 +70,8 @@ def retention(df: DataFrame, as_of: str, content_days: int = 30, anonymize_month
         "body": F.when(F.col("content_cleared"), F.lit(None).cast("string")).otherwise(F.col("body")),
         "sender": F.when(F.col("anonymized"), F.lit(None).cast("string")).otherwise(F.col("sender")),
         "receiver": F.when(F.col("anonymized"), F.lit(None).cast("string")).otherwise(F.col("receiver")),
+        **{c: F.when(F.col("content_cleared"), F.lit(None).cast(df.schema[c].dataType)).otherwise(F.col(c))
+           for c in DERIVED_CONTENT if c in df.columns},
     })
 
 

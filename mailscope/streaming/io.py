@@ -11,16 +11,22 @@ from mailscope import schemas
 
 def topic_stream(spark: SparkSession, path: str | None = None, topic: str | None = None,
                  servers: str | None = None, max_files_per_trigger: int | None = None,
-                 schema=schemas.TOPIC_RECORD) -> DataFrame:
+                 schema=schemas.TOPIC_RECORD, starting_offsets: str = "earliest",
+                 min_partitions: int | None = None) -> DataFrame:
     """Records of a topic as a stream: ``partition, offset, timestamp, key, value``.
 
-    With ``servers`` the topic is read from Kafka from the earliest offset;
-    otherwise ``path`` names a landing folder or glob of Parquet files.
+    With ``servers`` the topic is read from Kafka, from ``starting_offsets``
+    (``earliest`` to replay what is retained, ``latest`` for new records only)
+    and split into at least ``min_partitions`` tasks; otherwise ``path`` names a
+    landing folder or glob of Parquet files.
     """
     if servers:
-        return (spark.readStream.format("kafka")
-                .option("kafka.bootstrap.servers", servers).option("subscribe", topic)
-                .option("startingOffsets", "earliest").load()
+        reader = (spark.readStream.format("kafka")
+                  .option("kafka.bootstrap.servers", servers).option("subscribe", topic)
+                  .option("startingOffsets", starting_offsets))
+        if min_partitions:
+            reader = reader.option("minPartitions", min_partitions)
+        return (reader.load()
                 .select("partition", "offset", "timestamp", "key", "value"))
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:

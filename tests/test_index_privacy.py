@@ -71,3 +71,19 @@ def test_access_export_roles(spark):
                                  "request_id long, received_at timestamp, address string, kind string, replacement string")
     got = {(r["request_id"], r["doc_id"]): r["role"] for r in PV.access_export(docs, reqs).collect()}
     assert got == {(1, "d1"): "both", (1, "d2"): "receiver"}
+
+
+def test_masking_keeps_shape(spark):
+    # made-up address for the test
+    df = spark.createDataFrame([("Ann <Ann.B2@x.example>",), (None,)], "s string")
+    got = [r[0] for r in PV.pseudonymize(df, ["s"], method="mask").collect()]
+    assert got == ["xxx.xn@x.xxxxxxx", None]
+
+
+def test_retention_clears_derived_content(spark):
+    df = spark.createDataFrame(
+        [("d1", dt.datetime(2023, 12, 1), dt.datetime(2023, 12, 1), "s", "b", ["http://a.example"], "a", "b")],
+        "doc_id string, date timestamp, indexed_at timestamp, subject string, body string, "
+        "url_list array<string>, sender string, receiver string")
+    row = PV.retention(df, "2024-07-01T00:00:00Z").first()
+    assert row["url_list"] is None and row["body"] is None and row["sender"] is None

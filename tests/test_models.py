@@ -39,3 +39,13 @@ def test_vocabulary_bounds(spark, medium):
     subject = corpus.subject_vocabulary(spark, medium).toPandas().sort_values("rank")
     assert list(subject["rank"]) == list(range(1, len(subject) + 1))
     assert (subject["term"] == subject["term"].str.lower()).all()
+
+
+def test_stream_score_equals_batch(spark, medium):
+    from mailscope.plans import streams
+
+    stream = streams.stream_score(spark, medium).select("partition", "offset", F.col("p").alias("sp"))
+    batch = models.batch_score(spark, medium).select("partition", "offset", "p")
+    joined = stream.join(batch, ["partition", "offset"], "full")
+    assert joined.where(F.col("sp").isNull() | F.col("p").isNull()).count() == 0
+    assert joined.where(F.abs(F.col("sp") - F.col("p")) > 1e-12).count() == 0

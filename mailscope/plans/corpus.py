@@ -12,6 +12,7 @@ from mailscope.functions.text import hashed_structural_features, label_value
 from mailscope.operators import splits as S
 from mailscope.operators import vectorize as V
 from mailscope.operators.ingest import assign_message_id as assign_id
+from mailscope.plans import topic as topic_sql
 from mailscope.sources import read_table
 
 CORPUS_COLUMNS = [f.name for f in schemas.LABELLED_MAIL.fields]
@@ -246,3 +247,8 @@ SELECT sender, subject, body,
        substr(body, 1, 1000) AS body_1000
 FROM d
 """
+
+DATE_NORMALIZE_SQL = r"""
+SELECT date, strftime(""" + topic_sql.date_text_sql("date") + r""" AT TIME ZONE 'UTC', '%Y-%m-%dT%H:%M:%SZ') AS normalized
+FROM (SELECT DISTINCT date FROM labelled_mail WHERE date IS NOT NULL)
+"""

@@ -86,6 +86,37 @@ def approx_distinct_senders(spark: SparkSession, base_dir: str) -> DataFrame:
 
 # ---- reference SQL (DuckDB dialect) over the stored tables as views ---------
 
+# White space trimmed from date texts: ASCII white space and the no-break space.
+_SPACE_SQL = "' ' || chr(9) || chr(10) || chr(11) || chr(12) || chr(13) || chr(160)"
+
+# A date text (already trimmed, written <T>) read as an instant: ISO-8601 (no
+# zone means UTC) or mail-header form with optional weekday and trailing
+# comment; anything else is null.
+_HEADER_SQL = r"regexp_replace(regexp_replace(<T>, '^[A-Za-z]+,[ \t]*', ''), '[ \t]*\([^()]*\)$', '')"
+DATE_TEXT_SQL = (
+    r"(CASE WHEN regexp_matches(<T>, '^[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}:[0-9]{2}"
+    r"(\.[0-9]+)?(Z|[+-][0-9]{2}:?[0-9]{2})?$') "
+    r"THEN try_cast(<T> || CASE WHEN regexp_matches(<T>, '(Z|[+-][0-9]{2}:?[0-9]{2})$') THEN '' ELSE 'Z' END "
+    r"AS TIMESTAMPTZ) "
+    r"WHEN regexp_matches(" + _HEADER_SQL + r", '^[0-9]{1,2} [A-Za-z]{3} [0-9]{4} [0-9]{2}:[0-9]{2}:"
+    r"[0-9]{2} [+-][0-9]{4}$') "
+    r"THEN try_strptime(" + _HEADER_SQL + r", '%d %b %Y %H:%M:%S %z') END)")
+
+
+def date_text_sql(text: str) -> str:
+    """``DATE_TEXT_SQL`` applied to a SQL expression, trimmed of white space first."""
+    return DATE_TEXT_SQL.replace("<T>", f"trim({text}, {_SPACE_SQL})")
+
+
+def json_date_sql(doc: str) -> str:
+    """The date key of a JSON record: text parsed as above, a number as epoch seconds."""
+    return (f"(CASE WHEN json_type({doc}, '$.date') = 'VARCHAR' THEN "
+            + date_text_sql(f"json_extract_string({doc}, '$.date')")
+            + f" WHEN json_type({doc}, '$.date') IN ('UBIGINT', 'BIGINT', 'DOUBLE') "
+            f"AND CAST(json_extract({doc}, '$.date') AS DOUBLE) BETWEEN -62135596800 AND 253402300799 "
+            f"THEN to_timestamp(CAST(json_extract({doc}, '$.date') AS DOUBLE)) END)")
+
+
 # Distinct topic records decoded to the email fields; shared by the link SQL.
 DECODED_TOPIC_SQL = r"""
 rec AS (SELECT DISTINCT "partition", "offset", "timestamp", value FROM mail_topic),
@@ -96,6 +127,7 @@ dec AS (
          CASE WHEN is_object THEN json_extract_string(t, '$.message_id') END AS message_id,
          CASE WHEN is_object THEN json_extract_string(t, '$.sender') END AS sender,
          CASE WHEN is_object THEN json_extract_string(t, '$.receiver') END AS receiver,
+         CASE WHEN is_object THEN """ + json_date_sql("t") + r""" END AS date,
          CASE WHEN is_object THEN json_extract_string(t, '$.subject') END AS subject,
          CASE WHEN is_object THEN json_extract_string(t, '$.body') END AS body,
          CASE WHEN is_object THEN json_extract_string(t, '$.urls') END AS urls,
@@ -103,6 +135,28 @@ dec AS (
   FROM obj)
 """
 
+RAW_DECODE_SQL = "WITH " + DECODED_TOPIC_SQL + r"""
+SELECT "partition", "offset", is_object, message_id, sender, receiver, date, subject, body, urls, label FROM dec
+"""
+
+RAW_QUALITY_COUNTS_SQL = r"""
+WITH r AS (SELECT "partition", "offset", min("timestamp") AS ts, count(*) AS copies, any_value(value) AS value
+           FROM mail_topic GROUP BY 1, 2),
+txt AS (SELECT *, try(decode(value)) AS t FROM r),
+obj AS (SELECT *, coalesce(try(json_type(t)) = 'OBJECT', false) AS is_object FROM txt),
+d AS (SELECT CAST(ts AT TIME ZONE 'UTC' AS DATE) AS day, copies, is_object,
+             CASE WHEN is_object THEN json_extract_string(t, '$.message_id') END AS mid,
+             CASE WHEN is_object THEN """ + json_date_sql("t") + r""" END AS date,
+             CASE WHEN is_object THEN json_extract_string(t, '$.label') END AS label
+      FROM obj)
+SELECT day, sum(copies) AS rows, count(*) AS records, sum(copies) - count(*) AS landed_twice,
+       count(*) FILTER (WHERE NOT is_object) AS not_object,
+       count(*) FILTER (WHERE is_object AND coalesce(length(mid), 0) = 0) AS no_message_id,
+       count(*) FILTER (WHERE is_object AND date IS NULL) AS bad_date,
+       count(*) FILTER (WHERE is_object AND label IN ('0', '1')) AS labelled
+FROM d GROUP BY day
+"""
+
 RAW_QUARANTINE_SQL = r"""
 WITH rec AS (SELECT DISTINCT "partition", "offset", "timestamp", value FROM mail_topic),
 txt AS (SELECT *, try(decode(value)) AS t FROM rec),

@@ -2,10 +2,18 @@
 
 import pytest
 
-from mailscope.plans import corpus, index, links, mailbox, topic
+from mailscope.plans import corpus, index, links, mailbox, streams, topic
 from tests.oracle import assert_same
 
 CASES = [
+    ("raw_decode", topic.raw_decode, topic.RAW_DECODE_SQL),
+    ("raw_quality_counts", topic.raw_quality_counts, topic.RAW_QUALITY_COUNTS_SQL),
+    ("date_normalize", corpus.date_normalize, corpus.DATE_NORMALIZE_SQL),
+    ("stream_links", streams.stream_links, streams.STREAM_LINKS_SQL),
+    ("stream_link_findings", streams.stream_link_findings, streams.STREAM_LINK_FINDINGS_SQL),
+    ("stream_dedup", streams.stream_dedup, streams.STREAM_DEDUP_SQL),
+    ("email_index_sink", streams.email_index_sink, streams.EMAIL_INDEX_SINK_SQL),
+    ("stream_threat_trend", streams.stream_threat_trend, streams.STREAM_THREAT_TREND_SQL),
     ("fill_defaults", topic.fill_defaults, topic.FILL_DEFAULTS_SQL),
     ("replay_groups", topic.replay_groups, topic.REPLAY_GROUPS_SQL),
     ("approx_top_link_hosts", links.approx_top_link_hosts, links.APPROX_TOP_LINK_HOSTS_SQL),

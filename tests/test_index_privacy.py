@@ -2,6 +2,8 @@
 
 import datetime as dt
 
+import pytest
+
 from pyspark.sql import functions as F
 
 from mailscope import schemas
@@ -87,3 +89,40 @@ def test_retention_clears_derived_content(spark):
         "url_list array<string>, sender string, receiver string")
     row = PV.retention(df, "2024-07-01T00:00:00Z").first()
     assert row["url_list"] is None and row["body"] is None and row["sender"] is None
+
+
+def _addr(v):
+    import re as _re
+    if v is None or (isinstance(v, float) and v != v):
+        return None
+    m = _re.search(r"<([^>]*)>", v)
+    return (m.group(1) if m else v).strip().lower()
+
+
+@pytest.mark.parametrize("folder", ["medium", "odd"])
+def test_subject_requests_match_sequential_application(spark, request, folder):
+    import pandas as pd
+
+    base = request.getfixturevalue(folder)
+    docs = pd.read_parquet(f"{base}/mail_index.parquet")
+    reqs = pd.read_parquet(f"{base}/subject_requests.parquet").sort_values(["received_at", "request_id"])
+    state = {r.doc_id: [r.sender, r.receiver, False] for r in docs.itertuples(index=False)}
+    for q in reqs.itertuples(index=False):
+        kind = (q.kind or "").strip().lower()
+        if kind not in ("erase", "correct") or q.address is None:
+            continue
+        target = q.address.strip().lower()
+        for doc_id in list(state):
+            s, r, corrected = state[doc_id]
+            if kind == "erase":
+                if _addr(s) == target or _addr(r) == target:
+                    del state[doc_id]
+            else:
+                if _addr(s) == target:
+                    s, corrected = q.replacement, True
+                if _addr(r) == target:
+                    r, corrected = q.replacement, True
+                state[doc_id] = [s, r, corrected]
+    got = {r["doc_id"]: [r["sender"], r["receiver"], r["corrected"]]
+           for r in index.subject_request_apply(spark, base).collect()}
+    assert got == state

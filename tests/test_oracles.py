@@ -14,6 +14,10 @@ CASES = [
     ("stream_dedup", streams.stream_dedup, streams.STREAM_DEDUP_SQL),
     ("email_index_sink", streams.email_index_sink, streams.EMAIL_INDEX_SINK_SQL),
     ("stream_threat_trend", streams.stream_threat_trend, streams.STREAM_THREAT_TREND_SQL),
+    ("url_redirect_chain", links.url_redirect_chain, links.URL_REDIRECT_CHAIN_SQL),
+    ("redirect_destinations", links.redirect_destinations, links.REDIRECT_DESTINATIONS_SQL),
+    ("link_analysis_batch", links.link_analysis_batch, links.LINK_ANALYSIS_BATCH_SQL),
+    ("stream_url_analysis", streams.stream_url_analysis, streams.STREAM_URL_ANALYSIS_SQL),
     ("fill_defaults", topic.fill_defaults, topic.FILL_DEFAULTS_SQL),
     ("replay_groups", topic.replay_groups, topic.REPLAY_GROUPS_SQL),
     ("approx_top_link_hosts", links.approx_top_link_hosts, links.APPROX_TOP_LINK_HOSTS_SQL),

@@ -252,3 +252,22 @@ DATE_NORMALIZE_SQL = r"""
 SELECT date, strftime(""" + topic_sql.date_text_sql("date") + r""" AT TIME ZONE 'UTC', '%Y-%m-%dT%H:%M:%SZ') AS normalized
 FROM (SELECT DISTINCT date FROM labelled_mail WHERE date IS NOT NULL)
 """
+
+STRATIFIED_SPLIT_SQL = r"""
+WITH u AS (SELECT *, try_cast(trim(label, ' ' || chr(9) || chr(10) || chr(11) || chr(12) || chr(13)) AS DOUBLE) AS class,
+                  CAST(('0x' || substr(md5(concat_ws(chr(31), coalesce(sender, ''), coalesce(receiver, ''),
+                       coalesce(date, ''), coalesce(subject, ''), coalesce(body, ''), coalesce(urls, ''),
+                       coalesce(label, ''))), 1, 8)) AS UBIGINT) AS h
+           FROM labelled_mail),
+r AS (SELECT *, row_number() OVER (PARTITION BY class ORDER BY h) AS rn, count(*) OVER (PARTITION BY class) AS n
+      FROM u WHERE class IN (0.0, 1.0))
+SELECT sender, receiver, date, subject, body, urls, label, class,
+       CASE WHEN rn <= floor(0.2 * n + 0.5) THEN 'test' ELSE 'train' END AS split
+FROM r
+"""
+
+CORPUS_REPLAY_SQL = r"""
+SELECT sender, receiver, strftime(""" + topic_sql.date_text_sql("date") + r""" AT TIME ZONE 'UTC', '%Y-%m-%dT%H:%M:%SZ') AS date,
+       subject, body
+FROM labelled_mail
+"""

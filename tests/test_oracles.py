@@ -18,6 +18,9 @@ CASES = [
     ("redirect_destinations", links.redirect_destinations, links.REDIRECT_DESTINATIONS_SQL),
     ("link_analysis_batch", links.link_analysis_batch, links.LINK_ANALYSIS_BATCH_SQL),
     ("stream_url_analysis", streams.stream_url_analysis, streams.STREAM_URL_ANALYSIS_SQL),
+    ("stratified_split", corpus.stratified_split, corpus.STRATIFIED_SPLIT_SQL),
+    ("corpus_replay", corpus.corpus_replay, corpus.CORPUS_REPLAY_SQL),
+    ("stream_fanout", streams.stream_fanout, streams.STREAM_FANOUT_SQL),
     ("fill_defaults", topic.fill_defaults, topic.FILL_DEFAULTS_SQL),
     ("replay_groups", topic.replay_groups, topic.REPLAY_GROUPS_SQL),
     ("approx_top_link_hosts", links.approx_top_link_hosts, links.APPROX_TOP_LINK_HOSTS_SQL),

@@ -316,3 +316,36 @@ SELECT domain, count(*) AS emails, count(DISTINCT address) AS senders,
        count(*) FILTER (WHERE prediction = 1.0) / count(*) AS rate
 FROM d GROUP BY domain
 """
+
+_SPACE = "' ' || chr(9) || chr(10) || chr(11) || chr(12) || chr(13)"
+
+# Requests walked in (received_at, request_id) order for each sender and
+# receiver field: each step takes the next request naming the field's current
+# address; a correction replaces the field, an erasure ends the walk.
+SUBJECT_REQUEST_APPLY_SQL = r"""WITH RECURSIVE q AS (
+  SELECT request_id, received_at, lower(trim(kind, """ + _SPACE + r""")) AS kind,
+         lower(trim(address, """ + _SPACE + r""")) AS addr, replacement
+  FROM subject_requests
+  WHERE lower(trim(kind, """ + _SPACE + r""")) IN ('erase', 'correct') AND address IS NOT NULL),
+fields AS (
+  SELECT doc_id, 'sender' AS field, sender AS value FROM mail_index
+  UNION ALL SELECT doc_id, 'receiver', receiver FROM mail_index),
+walk(doc_id, field, value, t, rid, corrected, erased, step) AS (
+  SELECT doc_id, field, value, TIMESTAMPTZ '0001-01-01 00:00:00+00', -1, false, false, 0 FROM fields
+  UNION ALL
+  SELECT w.doc_id, w.field,
+         CASE WHEN n.kind = 'correct' THEN n.replacement ELSE w.value END,
+         n.received_at, n.request_id, w.corrected OR n.kind = 'correct', n.kind = 'erase', w.step + 1
+  FROM walk w, LATERAL (
+    SELECT * FROM q WHERE q.addr = """ + _ADDRESS_SQL.format(c="w.value") + r"""
+      AND (q.received_at > w.t OR (q.received_at = w.t AND q.request_id > w.rid))
+    ORDER BY q.received_at, q.request_id LIMIT 1) n
+  WHERE NOT w.erased),
+last AS (SELECT * FROM walk QUALIFY row_number() OVER (PARTITION BY doc_id, field ORDER BY step DESC) = 1),
+docs AS (
+  SELECT doc_id, bool_or(erased) AS erased, bool_or(corrected) AS corrected,
+         any_value(value) FILTER (WHERE field = 'sender') AS sender,
+         any_value(value) FILTER (WHERE field = 'receiver') AS receiver
+  FROM last GROUP BY doc_id)
+SELECT doc_id, sender, receiver, corrected FROM docs WHERE NOT erased
+"""

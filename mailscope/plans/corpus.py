@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from pyspark.ml import Pipeline
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,8 +14,12 @@ from mailscope.functions.text import hashed_structural_features, label_value
 from mailscope.operators import splits as S
 from mailscope.operators import vectorize as V
 from mailscope.operators.ingest import assign_message_id as assign_id
+from mailscope.operators.model import fit_vocab_featurizer, hashed_assembler
 from mailscope.plans import topic as topic_sql
+from mailscope.plans.topic import content_digest
+from mailscope.session import job_folder
 from mailscope.sources import read_table
+from mailscope.streaming.ingest import replay_corpus
 
 CORPUS_COLUMNS = [f.name for f in schemas.LABELLED_MAIL.fields]
 HASHED_DEFAULTS = {"sender": "unknown", "subject": "", "body": "", "urls": "0"}
@@ -74,11 +80,6 @@ def hashed_idf(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def hashed_feature_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
     """The hashed recipe's 605-wide model input per corpus row, IDF fitted on all rows."""
-    from pyspark.ml import Pipeline
-    from pyspark.ml.functions import vector_to_array
-
-    from mailscope.operators.model import hashed_assembler
-
     df = hashed_structural_features(_hashed_inputs(spark, base_dir)).withColumn("label", label_value("label"))
     stages = V.hashed_text_stages("subject") + V.hashed_text_stages("body") + [hashed_assembler()]
     model = Pipeline(stages=stages).fit(df)
@@ -105,10 +106,6 @@ def body_vocabulary(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def vocab_feature_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
     """The vocabulary recipe's model input per usable corpus row."""
-    from pyspark.ml.functions import vector_to_array
-
-    from mailscope.operators.model import fit_vocab_featurizer
-
     docs = _vocab_docs(spark, base_dir)
     featurizer = fit_vocab_featurizer(docs)
     return featurizer.transform(docs).select(
@@ -122,8 +119,6 @@ def corpus_profile(spark: SparkSession, base_dir: str) -> DataFrame:
     the few flags and the body length the profile needs; rows that are equal
     share all of them, so counting per digest counts copies exactly.
     """
-    from mailscope.plans.topic import content_digest
-
     df = corpus(spark, base_dir)
     slim = df.select(
         content_digest(CORPUS_COLUMNS).alias("row"), label_value("label").alias("label_value"),
@@ -187,9 +182,6 @@ def random_split(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def corpus_replay(spark: SparkSession, base_dir: str, n: int | None = None) -> DataFrame:
     """The corpus replayed as wire-email JSON lines; ``n=None`` replays every record."""
-    from mailscope.session import job_folder
-    from mailscope.streaming.ingest import replay_corpus
-
     return replay_corpus(corpus(spark, base_dir), n, job_folder(spark, "corpus-replay") + "/lines")
 
 

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import calendar
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -50,6 +53,21 @@ def pseudonymize(df: DataFrame, fields: list[str], secret: str | None = None, me
 DERIVED_CONTENT = ["url_list", "subject_tokens", "subject_clean", "body_tokens", "body_clean"]
 
 
+def retention_limits(as_of: str, content_days: int = 30, anonymize_months: int = 6) -> tuple[str, str]:
+    """The two cut-off instants, computed in UTC whatever the session time zone.
+
+    Calendar months keep the day of month, clamped to the month's last day.
+    """
+    t = dt.datetime.fromisoformat(as_of.replace("Z", "+00:00"))
+    t = (t.astimezone(dt.timezone.utc) if t.tzinfo else t.replace(tzinfo=dt.timezone.utc))
+    content = t - dt.timedelta(days=content_days)
+    months = t.year * 12 + (t.month - 1) - anonymize_months
+    year, month = divmod(months, 12)
+    last_day = calendar.monthrange(year, month + 1)[1]
+    anon = t.replace(year=year, month=month + 1, day=min(t.day, last_day))
+    return content.isoformat(), anon.isoformat()
+
+
 def retention(df: DataFrame, as_of: str, content_days: int = 30, anonymize_months: int = 6) -> DataFrame:
     """Clear content after ``content_days`` and addresses after ``anonymize_months``.
 
@@ -58,9 +76,8 @@ def retention(df: DataFrame, as_of: str, content_days: int = 30, anonymize_month
     Applying the rule twice gives the same result as applying it once.
     """
     ref = F.coalesce(F.col("date"), F.col("indexed_at"))
-    as_of_ts = F.lit(as_of).cast("timestamp")
-    content_limit = as_of_ts - F.expr(f"INTERVAL {int(content_days)} DAYS")
-    anon_limit = as_of_ts - F.expr(f"INTERVAL {int(anonymize_months)} MONTHS")
+    content_limit, anon_limit = (F.lit(t).cast("timestamp") for t in
+                                 retention_limits(as_of, content_days, anonymize_months))
     cleared = F.coalesce(ref < content_limit, F.lit(False))
     anonymized = F.coalesce(ref < anon_limit, F.lit(False))
     return df.withColumns({

@@ -107,3 +107,12 @@ def test_ingest_lines_keep_one_row_per_line(spark):
 def test_schema_of_topic_records_is_fixed(spark, small):
     got = spark.read.parquet(f"{small}/mail_topic.parquet").schema
     assert [f.name for f in got] == [f.name for f in schemas.TOPIC_RECORD]
+
+
+def test_dedup_watermark_keeps_every_id(spark, odd):
+    got = streams.stream_dedup_watermark(spark, odd)
+    listing = spark.read.parquet(f"{odd}/mailbox_listing.parquet")
+    ids = (listing.select(F.explode("messages.id").alias("id"))
+           .where(F.col("id").isNotNull() & (F.col("id") != "")).distinct())
+    assert got.select("id").distinct().subtract(ids).count() == 0
+    assert ids.subtract(got.select("id")).count() == 0

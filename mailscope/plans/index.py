@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from mailscope import schemas
 from mailscope.functions.dates import utc_date
-from mailscope.functions.text import address_of
+from mailscope.functions.text import address_of, strip_space, url_list
+from mailscope.functions.urls import host
 from mailscope.operators import metrics as M
 from mailscope.operators import privacy as PV
 from mailscope.sources import read_table
@@ -141,6 +142,36 @@ def sender_domain_reputation(spark: SparkSession, base_dir: str) -> DataFrame:
             .select("domain", "emails", "senders", "phishing", "rate", "first_seen", "last_seen"))
 
 
+def subject_template(col):
+    """A subject reduced to its template: lower-cased, digit runs as ``#``, spaces collapsed."""
+    lowered = F.lower(F.coalesce(col, F.lit("")))
+    return strip_space(F.regexp_replace(F.regexp_replace(lowered, "[0-9]+", "#"), r"[\s\p{Z}]+", " "))
+
+
+def phishing_campaigns(spark: SparkSession, base_dir: str, min_emails: int = 2) -> DataFrame:
+    """Stored phishing verdicts grouped into campaigns by subject template and first link host.
+
+    Per (template, host of the body's first link, empty when there is none):
+    stored documents, distinct messages and sender addresses, first and last
+    seen (date, or indexed_at when date is null). Groups with fewer than
+    ``min_emails`` documents are left out. One aggregation with map-side
+    combining; the distinct counts are pre-aggregated per group and value.
+    """
+    docs = index(spark, base_dir).where(F.col("prediction") == 1.0)
+    first_link = F.try_element_at(url_list("body"), F.lit(1))
+    keyed = docs.select(
+        subject_template(F.col("subject")).alias("subject_template"),
+        F.coalesce(host(first_link), F.lit("")).alias("link_host"),
+        "message_id", address_of("sender").alias("address"),
+        F.coalesce("date", "indexed_at").alias("seen"))
+    return (keyed.groupBy("subject_template", "link_host")
+            .agg(F.count(F.lit(1)).alias("emails"),
+                 F.count_distinct("message_id").alias("messages"),
+                 F.count_distinct("address").alias("senders"),
+                 F.min("seen").alias("first_seen"), F.max("seen").alias("last_seen"))
+            .where(F.col("emails") >= min_emails))
+
+
 def encode_json(df: DataFrame) -> DataFrame:
     """Each row as one JSON object under a null key, ready for a topic.
 
@@ -349,3 +380,15 @@ docs AS (
   FROM last GROUP BY doc_id)
 SELECT doc_id, sender, receiver, corrected FROM docs WHERE NOT erased
 """
+
+PHISHING_CAMPAIGNS_SQL = r"""
+WITH d AS (SELECT *, regexp_extract_all(body, 'https?://[^ \t\n\x0B\f\r<>''"]+') AS u FROM mail_index WHERE prediction = 1.0),
+k AS (SELECT trim(regexp_replace(regexp_replace(lower(coalesce(subject, '')), '[0-9]+', '#', 'g'), '[\s\p{Z}]+', ' ', 'g')) AS subject_template,
+             coalesce(lower(regexp_replace(regexp_replace(regexp_replace(regexp_extract(u[1], '^[^:]+://([^/?#]*)', 1),
+                      '^.*@', ''), ':[0-9]+$', ''), '^\[(.*)\]$', '\1')), '') AS link_host,
+             message_id, """ + _ADDRESS_SQL.format(c="sender") + r""" AS address, coalesce(date, indexed_at) AS seen
+      FROM d)
+SELECT subject_template, link_host, count(*) AS emails, count(DISTINCT message_id) AS messages,
+       count(DISTINCT address) AS senders, min(seen) AS first_seen, max(seen) AS last_seen
+FROM k GROUP BY ALL HAVING count(*) >= 2
+"""

@@ -72,7 +72,7 @@ def spark_rows(df, columns=None):
 
 
 def duck_rows(base_dir: str, sql: str, columns=None):
-    pdf = duck(base_dir).execute(sql).to_arrow_table().to_pandas()
+    pdf = duck(base_dir).sql(sql).to_arrow_table().to_pandas()
     return rows_of(pdf, columns or list(pdf.columns))
 
 

@@ -116,3 +116,25 @@ def test_dedup_watermark_keeps_every_id(spark, odd):
            .where(F.col("id").isNotNull() & (F.col("id") != "")).distinct())
     assert got.select("id").distinct().subtract(ids).count() == 0
     assert ids.subtract(got.select("id")).count() == 0
+
+
+def test_threat_trend_flush_keeps_closed_windows_whole(spark):
+    import datetime as dt
+
+    root = tempfile.mkdtemp(prefix="trend-flush-")
+    t0 = dt.datetime(2024, 3, 1, 10, 0)
+    # made-up index rows for the test: two documents in the 10:00 window, one of them
+    # within an hour of the final watermark, and a later document that closes the window
+    first = [("d1", t0 + dt.timedelta(minutes=5), t0 + dt.timedelta(minutes=6), 1.0),
+             ("d2", t0 + dt.timedelta(minutes=45), t0 + dt.timedelta(minutes=46), 0.0)]
+    later = [("d3", t0 + dt.timedelta(hours=49, minutes=30), t0 + dt.timedelta(hours=49, minutes=31), 1.0)]
+    schema = "doc_id string, date timestamp, indexed_at timestamp, prediction double"
+    for rows in (first, later):
+        df = spark.createDataFrame(rows, schema)
+        full = df.select(*[F.col(c) if c in df.columns else F.lit(None).cast(t).alias(c)
+                           for c, t in [(f.name, f.dataType.simpleString()) for f in schemas.MAIL_INDEX.fields]])
+        full.coalesce(1).write.mode("append").parquet(f"{root}/landing")
+    got = {r["window_start"]: (r["emails"], r["phishing"])
+           for r in J.run_threat_trend(spark, f"{root}/landing", f"{root}/out", max_files_per_trigger=1).collect()}
+    assert got[t0] == (2, 1)
+    assert got[dt.datetime(2024, 3, 3, 11, 0)] == (1, 1)

@@ -172,6 +172,30 @@ def phishing_campaigns(spark: SparkSession, base_dir: str, min_emails: int = 2)
             .where(F.col("emails") >= min_emails))
 
 
+def verdict_drift(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per model version and UTC week: volume, phishing rate and mean score, and their change
+    from the version's previous week with documents, to flag drifting models.
+
+    A document's week is the Monday-start UTC week of its date, or of
+    ``indexed_at`` when the date is null. The weekly table has one row per
+    version and week, so the window that looks back one week is small.
+    """
+    docs = phishing_score(index(spark, base_dir))
+    day = utc_date(F.coalesce("date", "indexed_at"))
+    week = F.date_sub(day, (F.dayofweek(day) + 5) % 7)
+    weekly = (docs.groupBy("model_version", week.alias("week_start"))
+              .agg(F.count(F.lit(1)).alias("documents"),
+                   F.count_if(F.col("prediction") == 1.0).alias("phishing"),
+                   F.avg("score").alias("mean_score"))
+              .withColumn("rate", F.col("phishing") / F.col("documents")))
+    back = Window.partitionBy("model_version").orderBy("week_start")
+    return (weekly
+            .withColumn("rate_change", F.col("rate") - F.lag("rate").over(back))
+            .withColumn("mean_score_change", F.col("mean_score") - F.lag("mean_score").over(back))
+            .select("model_version", "week_start", "documents", "phishing", "rate", "mean_score",
+                    "rate_change", "mean_score_change"))
+
+
 def encode_json(df: DataFrame) -> DataFrame:
     """Each row as one JSON object under a null key, ready for a topic.
 
@@ -392,3 +416,16 @@ SELECT subject_template, link_host, count(*) AS emails, count(DISTINCT message_i
        count(DISTINCT address) AS senders, min(seen) AS first_seen, max(seen) AS last_seen
 FROM k GROUP BY ALL HAVING count(*) >= 2
 """
+
+VERDICT_DRIFT_SQL = r"""
+WITH d AS (SELECT model_version, prediction, probability[2] AS score,
+                  CAST(coalesce(date, indexed_at) AT TIME ZONE 'UTC' AS DATE) AS day FROM mail_index),
+w AS (SELECT model_version, CAST(date_trunc('week', day) AS DATE) AS week_start, count(*) AS documents,
+             count(*) FILTER (WHERE prediction = 1.0) AS phishing, avg(score) AS mean_score,
+             count(*) FILTER (WHERE prediction = 1.0) / count(*) AS rate
+      FROM d GROUP BY ALL)
+SELECT model_version, week_start, documents, phishing, rate, mean_score,
+       rate - lag(rate) OVER (PARTITION BY model_version ORDER BY week_start) AS rate_change,
+       mean_score - lag(mean_score) OVER (PARTITION BY model_version ORDER BY week_start) AS mean_score_change
+FROM w
+"""

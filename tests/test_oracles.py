@@ -24,6 +24,7 @@ CASES = [
     ("subject_request_apply", index.subject_request_apply, index.SUBJECT_REQUEST_APPLY_SQL),
     ("link_host_first_seen", links.link_host_first_seen, links.LINK_HOST_FIRST_SEEN_SQL),
     ("phishing_campaigns", index.phishing_campaigns, index.PHISHING_CAMPAIGNS_SQL),
+    ("verdict_drift", index.verdict_drift, index.VERDICT_DRIFT_SQL),
     ("fill_defaults", topic.fill_defaults, topic.FILL_DEFAULTS_SQL),
     ("replay_groups", topic.replay_groups, topic.REPLAY_GROUPS_SQL),
     ("approx_top_link_hosts", links.approx_top_link_hosts, links.APPROX_TOP_LINK_HOSTS_SQL),

@@ -49,3 +49,20 @@ def test_stream_score_equals_batch(spark, medium):
     joined = stream.join(batch, ["partition", "offset"], "full")
     assert joined.where(F.col("sp").isNull() | F.col("p").isNull()).count() == 0
     assert joined.where(F.abs(F.col("sp") - F.col("p")) > 1e-12).count() == 0
+
+
+def test_fanout_resumes_without_repeats(spark, small):
+    import tempfile
+
+    from mailscope.streaming import jobs as J
+
+    root = tempfile.mkdtemp(prefix="fanout-")
+    topic = spark.read.parquet(f"{small}/mail_topic.parquet")
+    model_path = models.fit_hashed(spark, small)["path"]
+    for i in range(2):
+        topic.where(F.col("offset") % 2 == i).coalesce(1).write.mode("append").parquet(f"{root}/landing")
+        features = J.run_fanout(spark, f"{root}/landing", model_path, f"{root}/out")
+    predictions = spark.read.parquet(f"{root}/out/predictions")
+    distinct = topic.select("partition", "offset").distinct().count()
+    assert features.count() == distinct == features.select("partition", "offset").distinct().count()
+    assert predictions.count() == distinct

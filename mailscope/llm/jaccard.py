@@ -23,7 +23,7 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from mailscope.llm.graph import connected
@@ -89,6 +89,19 @@ def _lists(rows: list[np.ndarray]) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(offsets), pa.array(values.view(np.int64)))
 
 
+def _first_marks(marks: list[np.ndarray], salts: np.ndarray) -> tuple[list[np.ndarray], list[np.ndarray]]:
+    """Marks of each text that no earlier text of the batch has, and the earlier texts that share a mark with it."""
+    owner = np.repeat(np.arange(len(marks)), [len(x) for x in marks])
+    flat = np.concatenate([x ^ salt for x, salt in zip(marks, salts)])
+    _, first, inverse = np.unique(flat, return_index=True, return_inverse=True)
+    earlier = owner[first][inverse]
+    new = owner == earlier
+    pairs = np.unique(owner[~new] * len(marks) + earlier[~new])
+    cuts = np.arange(1, len(marks))
+    return (np.split(flat[new], np.searchsorted(owner[new], cuts)),
+            np.split(pairs % len(marks), np.searchsorted(pairs // len(marks), cuts)))
+
+
 def _printer(n: int, percent: int, seed: int, with_sets: bool) -> Callable:
     starts = _classes(percent)
 
@@ -98,30 +111,43 @@ def _printer(n: int, percent: int, seed: int, with_sets: bool) -> Callable:
                 batch = whole.slice(at, 500)
                 sets = list(_sets(batch.column("text"), n))
                 digests = np.array([mix(x).sum(dtype=np.uint64) for x in sets], np.uint64).view(np.int64)
-                lists = sets if with_sets else [_marks(x, starts, percent, seed) if len(x) else x for x in sets]
-                kept = [batch.column(i) for i, c in enumerate(batch.schema.names) if c != "text"]
                 names = [c for c in batch.schema.names if c != "text"]
-                yield pa.RecordBatch.from_arrays(
-                    [*kept, pa.array([len(x) for x in sets], pa.int64()), pa.array(digests), _lists(lists)],
-                    [*names, "n_shingles", "digest", "hashes"])
+                columns = [*[batch.column(c) for c in names], pa.array([len(x) for x in sets], pa.int64()), pa.array(digests)]
+                if with_sets:
+                    lists = [_lists(sets)]
+                else:
+                    named = batch.column("doc").is_valid().to_numpy(zero_copy_only=False)
+                    marks = [_marks(x, starts, percent, seed) if len(x) and ok else x[:0] for x, ok in zip(sets, named)]
+                    marks, earlier = _first_marks(marks, mix(batch.column("salt").to_numpy().view(np.uint64)))
+                    ends = np.cumsum([0, *map(len, earlier)]).astype(np.int32)
+                    docs = batch.column("doc").take(pa.array(np.concatenate(earlier).astype(np.int64)))
+                    lists = [_lists(marks), pa.ListArray.from_arrays(pa.array(ends), docs)]
+                yield pa.RecordBatch.from_arrays([*columns, *lists],
+                                                 [*names, "n_shingles", "digest", "hashes", "earlier"][:len(columns) + len(lists)])
 
     return run
 
 
 def _hashed(texts: DataFrame, n: int, percent: int, seed: int = 0, with_sets: bool = False) -> DataFrame:
-    """Set size, set digest and either range marks or the whole n-gram set of each text."""
+    """Set size, set digest and either range marks or the whole n-gram set of each text.
+
+    A mark that several texts of a batch share is listed once, and the others name that
+    text in ``earlier``. Large groups of copies so shrink before they are shuffled.
+    Texts share marks only if their ``salt`` is the same.
+    """
     kept = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in texts.schema if f.name != "text")
+    more = "" if with_sets else f", earlier array<{texts.schema['doc'].dataType.simpleString()}>"
     return texts.mapInArrow(_printer(n, percent, seed, with_sets),
-                            f"{kept}, n_shingles long, digest long, hashes array<long>")
+                            f"{kept}, n_shingles long, digest long, hashes array<long>{more}")
 
 
 def _families(marked: DataFrame) -> DataFrame:
     """Texts connected by equal marks: ``doc`` and ``family``. Others are left out."""
-    marks = marked.select("doc", F.explode("hashes").alias("mark"))
-    shared = cut_lineage(marks.groupBy("mark").agg(F.min("doc").alias("first"), F.max("doc").alias("last"))
-                         .where("first < last").select("mark", "first"))
-    edges = marks.join(_small(shared), "mark").select(F.col("doc").alias("a"), F.col("first").alias("b"))
-    return connected(edges).select(F.col("node").alias("doc"), F.col("root").alias("family"))
+    before = F.lag("a").over(Window.partitionBy("mark").orderBy("a"))
+    across = marked.select(F.col("doc").alias("a"), F.explode("hashes").alias("mark")).select("a", before.alias("b"))
+    within = marked.select(F.col("doc").alias("a"), F.explode("earlier").alias("b"))
+    return connected(across.where("b is not null").union(within)).select(
+        F.col("node").alias("doc"), F.col("root").alias("family"))
 
 
 def _different(families: DataFrame, prints: DataFrame) -> DataFrame:
@@ -216,8 +242,8 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     """
     kind = docs.schema[id_column].dataType.simpleString()
     texts = docs.select(F.col(id_column).alias("doc"), F.col(text_column).alias("text"))
-    prints = _hashed(texts, n, percent).persist(StorageLevel.DISK_ONLY)
-    families = _families(prints.where("doc is not null"))
+    prints = _hashed(texts.withColumn("salt", F.lit(0).cast("long")), n, percent).persist(StorageLevel.DISK_ONLY)
+    families = _families(prints)
     small = cut_lineage(prints.select("doc", "n_shingles", "digest"))
     prints.unpersist()
 
@@ -228,15 +254,16 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
             break
         # Chance agreements chain unrelated texts. They don't recur with other ranges.
         again = different.join(large.select("family"), "family")
-        marked = _hashed(texts.join(_small(again.select("doc", "family", F.col("digest").alias("own"))), "doc"),
-                         n, percent, seed).where("digest = own")
-        mixed = marked.withColumn("hashes", F.transform("hashes", lambda h: F.xxhash64("family", h)))
-        finer = _families(mixed).withColumnRenamed("family", "finer")
+        own = again.select("doc", F.xxhash64("family").alias("salt"), F.col("digest").alias("own"))
+        finer = _families(_hashed(texts.join(_small(own), "doc"), n, percent, seed).where("digest = own"))
+        finer = finer.withColumnRenamed("family", "finer")
         different = cut_lineage(
             different.join(large.select("family"), "family", "left_anti").unionByName(
                 again.join(finer, "doc", "left").withColumn("family", F.coalesce("finer", "doc")).drop("finer")))
 
-    wanted = different.select("doc", "family", F.col("digest").alias("own"), "size", "copies")
+    # A family of copies of one set needs no comparison.
+    wanted = (different.withColumn("sets", F.count("*").over(Window.partitionBy("family"))).where("sets > 1")
+              .select("doc", "family", F.col("digest").alias("own"), "size", "copies"))
     sets = _hashed(texts.join(_small(wanted), "doc"), n, percent, with_sets=True).where("digest = own and size > 0")
     members = sets.select(F.col("family").cast("string").alias("region"), "doc", "digest", "size", "copies", "hashes",
                           F.lit(True).alias("home"), F.lit(0).alias("tile"), F.lit(False).alias("across"))
@@ -246,12 +273,13 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
                                                                 f"doc {kind}, root {kind}, links long"))
 
     # Copies of a set follow the document that stood for it.
-    copies = small.join(families, "doc").join(different.select("digest", F.col("doc").alias("chosen")), "digest")
+    counts = joined.groupBy("doc").agg(F.sum("links").alias("links"))
+    chosen = different.join(counts, "doc", "left").select(
+        "digest", F.col("doc").alias("chosen"), F.coalesce("links", F.col("copies") - 1).alias("links"))
+    copies = small.join(families, "doc").join(chosen, "digest")
     roots = connected(joined.select(F.col("doc").alias("a"), F.col("root").alias("b"))
                       .union(copies.select("doc", "chosen")))
-    counts = joined.groupBy("doc").agg(F.sum("links").alias("links"))
-    linked = (copies.join(counts.withColumnRenamed("doc", "chosen"), "chosen")
-              .groupBy("doc").agg(F.max("links").alias("n_links")))
+    linked = copies.groupBy("doc").agg(F.max("links").alias("n_links"))
     return (small.join(roots.withColumnRenamed("node", "doc"), "doc", "left").join(linked, "doc", "left")
             .select(F.col("doc").alias(id_column), "n_shingles", F.coalesce("root", "doc").alias("component_id"),
                     F.coalesce("n_links", F.lit(0)).alias("n_links")))

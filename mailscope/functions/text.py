@@ -30,8 +30,12 @@ def address_of(col) -> Column:
 
 
 def label_value(col) -> Column:
-    """A label text read as a decimal number; blank, junk and null give null."""
-    return strip_space(_c(col)).try_cast("double")
+    """A label text read as a decimal number; blank, junk and null give null.
+
+    A cast alone would also read ``1d``, ``NaN``, ``inf`` and ``0x1p0``.
+    """
+    text = strip_space(_c(col))
+    return F.when(text.rlike(r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"), text.try_cast("double"))
 
 
 def sender_digits(col) -> Column:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from mailscope.operators.ingest import mailbox_to_wire
 from mailscope.session import cut_lineage
+from mailscope.sources.tables import read_if_written
 
 
 def listed_ids(listing: DataFrame) -> DataFrame:
@@ -70,9 +71,8 @@ def run_poll(listing: DataFrame, messages: DataFrame, seen_dir: str, landing_dir
     unseen. Returns the delivered emails.
     """
     spark = listing.sparkSession
-    try:
-        seen = spark.read.parquet(seen_dir)
-    except Exception:
+    seen = read_if_written(spark, seen_dir)
+    if seen is None:
         seen = spark.createDataFrame([], "id string")
     delivered = cut_lineage(deliverable(unseen(listing, seen), messages))
     delivered.select(F.to_json(F.struct("sender", "receiver", "date", "subject", "body")).alias("value")) \

@@ -138,8 +138,8 @@ def exact_auc(df: DataFrame, score_col: str, label_col: str = "label",
     combined = partials.withColumn("_below", F.coalesce(F.sum("_neg").over(lower), F.lit(0.0)))
     totals = combined.groupBy(*groups).agg(
         F.sum(F.col("_num") + F.col("_pos") * F.col("_below")).alias("_pairs"),
-        F.sum("_pos").cast("long").alias("positives"),
-        F.sum("_neg").cast("long").alias("negatives"))
+        F.coalesce(F.sum("_pos"), F.lit(0)).cast("long").alias("positives"),
+        F.coalesce(F.sum("_neg"), F.lit(0)).cast("long").alias("negatives"))
     return totals.select(*groups, "positives", "negatives",
                          F.when((F.col("positives") > 0) & (F.col("negatives") > 0),
                                 F.col("_pairs") / (F.col("positives") * F.col("negatives"))).alias("auc"))

@@ -148,22 +148,24 @@ def subject_template(col):
     return strip_space(F.regexp_replace(F.regexp_replace(lowered, "[0-9]+", "#"), r"[\s\p{Z}]+", " "))
 
 
-def phishing_campaigns(spark: SparkSession, base_dir: str, min_emails: int = 2) -> DataFrame:
-    """Stored phishing verdicts grouped into campaigns by subject template and first link host.
+def phishing_campaigns(spark: SparkSession, base_dir: str, min_emails: int = 1) -> DataFrame:
+    """Stored phishing verdicts grouped into campaigns by subject template and link host.
 
-    Per (template, host of the body's first link, empty when there is none):
+    A document counts for every distinct host that its body links to (empty when it
+    has no link). Per template and host:
     stored documents, distinct messages and sender addresses, first and last
     seen (date, or indexed_at when date is null). Groups with fewer than
     ``min_emails`` documents are left out. One aggregation with map-side
     combining; the distinct counts are pre-aggregated per group and value.
     """
     docs = index(spark, base_dir).where(F.col("prediction") == 1.0)
-    first_link = F.try_element_at(url_list("body"), F.lit(1))
-    keyed = docs.select(
+    linked = docs.withColumn("link", F.explode_outer(F.array_distinct(url_list("body"))))
+    keyed = linked.select(
+        "doc_id",
         subject_template(F.col("subject")).alias("subject_template"),
-        F.coalesce(host(first_link), F.lit("")).alias("link_host"),
+        F.coalesce(host(F.col("link")), F.lit("")).alias("link_host"),
         "message_id", address_of("sender").alias("address"),
-        F.coalesce("date", "indexed_at").alias("seen"))
+        F.coalesce("date", "indexed_at").alias("seen")).distinct()
     return (keyed.groupBy("subject_template", "link_host")
             .agg(F.count(F.lit(1)).alias("emails"),
                  F.count_distinct("message_id").alias("messages"),
@@ -407,14 +409,15 @@ SELECT doc_id, sender, receiver, corrected FROM docs WHERE NOT erased
 
 PHISHING_CAMPAIGNS_SQL = r"""
 WITH d AS (SELECT *, regexp_extract_all(body, 'https?://[^ \t\n\x0B\f\r<>''"]+') AS u FROM mail_index WHERE prediction = 1.0),
-k AS (SELECT trim(regexp_replace(regexp_replace(lower(coalesce(subject, '')), '[0-9]+', '#', 'g'), '[\s\p{Z}]+', ' ', 'g')) AS subject_template,
-             coalesce(lower(regexp_replace(regexp_replace(regexp_replace(regexp_extract(u[1], '^[^:]+://([^/?#]*)', 1),
+l AS (SELECT *, unnest(CASE WHEN len(u) > 0 THEN u ELSE [''] END) AS link FROM d),
+k AS (SELECT DISTINCT doc_id, trim(regexp_replace(regexp_replace(lower(coalesce(subject, '')), '[0-9]+', '#', 'g'), '[\s\p{Z}]+', ' ', 'g')) AS subject_template,
+             coalesce(lower(regexp_replace(regexp_replace(regexp_replace(regexp_extract(link, '^[^:]+://([^/?#]*)', 1),
                       '^.*@', ''), ':[0-9]+$', ''), '^\[(.*)\]$', '\1')), '') AS link_host,
              message_id, """ + _ADDRESS_SQL.format(c="sender") + r""" AS address, coalesce(date, indexed_at) AS seen
-      FROM d)
+      FROM l)
 SELECT subject_template, link_host, count(*) AS emails, count(DISTINCT message_id) AS messages,
        count(DISTINCT address) AS senders, min(seen) AS first_seen, max(seen) AS last_seen
-FROM k GROUP BY ALL HAVING count(*) >= 2
+FROM k GROUP BY ALL
 """
 
 VERDICT_DRIFT_SQL = r"""

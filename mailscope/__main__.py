@@ -3,6 +3,7 @@
     python -m mailscope list
     python -m mailscope run link_findings /data/mail --out /data/reports/link_findings
     python -m mailscope run threat_trend /data/mail --show 20
+    python -m mailscope run batch_score /data/mail --set model_path=/models/v1 --out /data/scores
 """
 
 from __future__ import annotations
@@ -16,8 +17,7 @@ from mailscope.session import build_session
 
 MODULES = [topic, links, corpus, index, mailbox, models, streams]
 HELPERS = {"topic", "corpus", "index", "usable", "phishing_score", "search", "encode_json", "decode_json",
-           "link_occurrences", "distinct_link_urls", "content_digest", "usable_hashed_rows", "fit_hashed",
-           "hashed_model", "score_topic"}
+           "link_occurrences", "distinct_link_urls", "content_digest", "fit_and_save", "fit_hashed", "hashed_model"}
 
 
 def jobs() -> dict:
@@ -42,6 +42,7 @@ def main(argv: list[str] | None = None) -> int:
     run.add_argument("base_dir", help="folder holding one Parquet table per name")
     run.add_argument("--out", help="write the result here as Parquet")
     run.add_argument("--show", type=int, default=0, help="print this many rows")
+    run.add_argument("--set", action="append", default=[], metavar="NAME=TEXT", help="a text parameter of the job")
     run.add_argument("--master", default=None, help="Spark master, for example local[8]")
     args = parser.parse_args(argv)
 
@@ -55,7 +56,7 @@ def main(argv: list[str] | None = None) -> int:
         print(f"unknown job {args.job!r}; see 'python -m mailscope list'", file=sys.stderr)
         return 2
     spark = build_session(args.master, app_name=f"mailscope-{args.job}")
-    result = catalog[args.job](spark, args.base_dir)
+    result = catalog[args.job](spark, args.base_dir, **dict(pair.split("=", 1) for pair in args.set))
     if args.out:
         result.write.mode("errorifexists").parquet(args.out)
     if args.show:

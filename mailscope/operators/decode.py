@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from mailscope import schemas
 from mailscope.functions.dates import epoch_seconds, parse_date_text, utc_date
@@ -32,9 +33,38 @@ def json_text(value: Column) -> Column:
     return F.try_validate_utf8(value.cast("string"))
 
 
-def is_json_object(text: Column) -> Column:
-    """True when the text is valid JSON whose top level is an object."""
-    return F.coalesce(F.json_object_keys(text).isNotNull(), F.lit(False))
+def parse_objects(df: DataFrame, text: Column, schema: T.StructType, keep: list[str]) -> DataFrame:
+    """``keep`` and ``json``: the fields of a JSON object, or null when the text is anything else.
+
+    The parser alone stops after the first value and ignores what follows. Read as the
+    first of two array items, a text with something after its object gives another
+    number of items, or none.
+    """
+    strict = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+    items = F.from_json(F.concat(F.lit("["), text, F.lit(",{}]")), T.ArrayType(schema), strict)
+    return (df.select(*keep, items.alias("_items"))
+            .select(*keep, F.when(F.size("_items") == 2, F.get("_items", F.lit(0))).alias("json")))
+
+
+def _parsed(records: DataFrame, keep: list[str]) -> DataFrame:
+    return parse_objects(records, json_text(F.col("value")), schemas.RAW_EMAIL, keep)
+
+
+def _text(name: str) -> Column:
+    """A variant field as text, whatever its JSON type."""
+    return F.try_variant_get(f"json.{name}", "$", "string")
+
+
+def _string(name: str) -> Column:
+    """A variant field that is a JSON string; null for numbers, objects and other types."""
+    return F.when(F.schema_of_variant(f"json.{name}") == "STRING", _text(name))
+
+
+def _date() -> Column:
+    """The date key as a timestamp: a readable text, or a number of epoch seconds."""
+    is_number = F.schema_of_variant("json.date").rlike("^(BIGINT|DOUBLE|DECIMAL)")
+    number = F.when(is_number, F.try_variant_get("json.date", "$", "double"))
+    return F.coalesce(parse_date_text(_string("date")), epoch_seconds(number))
 
 
 def decode_values(records: DataFrame, keep: list[str] | None = None) -> DataFrame:
@@ -44,29 +74,10 @@ def decode_values(records: DataFrame, keep: list[str] | None = None) -> DataFram
     of epoch seconds. ``date_text`` keeps the raw text form of the key.
     """
     keep = keep if keep is not None else [c for c in records.columns if c not in ("key", "value")]
-    text = json_text(F.col("value"))
-    parsed = records.select(
-        *keep,
-        is_json_object(text).alias("is_object"),
-        F.from_json(text, schemas.RAW_EMAIL_TEXT).alias("_j"),
-        F.from_json(text, schemas.RAW_DATE_NUMBER).alias("_n"),
-    )
-    ok = F.col("is_object")
-    fields = {name: F.when(ok, F.col(f"_j.{name}")) for name in DECODED_FIELDS if name != "date"}
-    date_text = F.when(ok, F.col("_j.date"))
-    date = F.coalesce(parse_date_text(date_text), F.when(ok, epoch_seconds(F.col("_n.date"))))
-    return parsed.select(
-        *keep, "is_object",
-        fields["message_id"].alias("message_id"),
-        fields["sender"].alias("sender"),
-        fields["receiver"].alias("receiver"),
-        date.alias("date"),
-        date_text.alias("date_text"),
-        fields["subject"].alias("subject"),
-        fields["body"].alias("body"),
-        fields["urls"].alias("urls"),
-        fields["label"].alias("label"),
-    )
+    return _parsed(records, keep).select(
+        *keep, F.col("json").isNotNull().alias("is_object"), _text("message_id").alias("message_id"),
+        "json.sender", "json.receiver", _date().alias("date"), _text("date").alias("date_text"),
+        "json.subject", "json.body", "json.urls", _text("label").alias("label"))
 
 
 def decode_topic(topic: DataFrame) -> DataFrame:
@@ -90,44 +101,44 @@ def fill_defaults(decoded: DataFrame, defaults: dict | None = None) -> DataFrame
     return out
 
 
-def quarantine_reason(is_object: Column, message_id: Column) -> Column:
-    """Why a record cannot be processed as an email, or null when it can."""
-    return (F.when(~is_object, F.lit("not_json_object"))
-             .when(F.coalesce(F.length(message_id), F.lit(0)) == 0, F.lit("missing_message_id")))
+def _no_message_id() -> Column:
+    """True for an object without a non-empty string ``message_id``."""
+    return F.col("json").isNotNull() & (F.coalesce(F.length(_string("message_id")), F.lit(0)) == 0)
 
 
 def split_quarantine(topic: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Distinct records split into (valid, quarantined).
 
     Quarantined rows carry ``reason`` and ``raw`` (the value as UTF-8 text with
-    invalid bytes replaced); valid rows are passed on unchanged.
+    invalid bytes replaced); valid rows are passed on unchanged. Copies are dropped
+    after the split, so quarantining shuffles only the few records that fail.
     """
-    records = distinct_records(topic)
-    text = json_text(F.col("value"))
-    checked = records.withColumn(
-        "reason", quarantine_reason(is_json_object(text), F.get_json_object(text, "$.message_id")))
+    reason = (F.when(F.col("json").isNull(), F.lit("not_json_object"))
+               .when(_no_message_id(), F.lit("missing_message_id")))
+    checked = _parsed(topic, topic.columns).select(*topic.columns, reason.alias("reason"))
     quarantined = checked.where(F.col("reason").isNotNull()).select(
         "partition", "offset", "timestamp", "reason",
         F.make_valid_utf8(F.col("value").cast("string")).alias("raw"))
     valid = checked.where(F.col("reason").isNull()).drop("reason")
-    return valid, quarantined
+    return distinct_records(valid), distinct_records(quarantined)
 
 
 def quality_counts(topic: DataFrame) -> DataFrame:
-    """Per UTC day of producer time: rows, records and counts of quality problems."""
-    per_record = (topic.groupBy(*RECORD_KEY)
-                  .agg(F.count(F.lit(1)).alias("copies"),
-                       F.min("timestamp").alias("timestamp"),
-                       F.first("value").alias("value")))
-    decoded = decode_values(per_record, keep=["copies", "timestamp"])
-    obj = F.col("is_object")
-    return (decoded.groupBy(utc_date("timestamp").alias("day"))
-            .agg(F.sum("copies").alias("rows"),
-                 F.count(F.lit(1)).alias("records"),
-                 F.count_if(~obj).alias("not_object"),
-                 F.count_if(obj & (F.coalesce(F.length("message_id"), F.lit(0)) == 0)).alias("no_message_id"),
-                 F.count_if(obj & F.col("date").isNull()).alias("bad_date"),
-                 F.count_if(obj & F.col("label").isin("0", "1")).alias("labelled"))
+    """Per UTC day of producer time: rows, records and counts of quality problems.
+
+    Each row is reduced to four flags before copies of a record are brought together.
+    """
+    is_object = F.col("json").isNotNull()
+    problems = {"not_object": ~is_object, "no_message_id": _no_message_id(), "bad_date": is_object & _date().isNull(),
+                "labelled": F.coalesce(_string("label").isin("0", "1"), F.lit(False))}
+    flags = _parsed(topic, [*RECORD_KEY, "timestamp"]).select(
+        *RECORD_KEY, "timestamp", *[flag.alias(name) for name, flag in problems.items()])
+    per_record = flags.groupBy(*RECORD_KEY).agg(
+        F.count(F.lit(1)).alias("copies"), F.min("timestamp").alias("timestamp"),
+        *[F.bool_or(name).alias(name) for name in problems])
+    return (per_record.groupBy(utc_date("timestamp").alias("day"))
+            .agg(F.sum("copies").alias("rows"), F.count(F.lit(1)).alias("records"),
+                 *[F.count_if(name).alias(name) for name in problems])
             .select("day", "rows", "records", (F.col("rows") - F.col("records")).alias("landed_twice"),
                     "not_object", "no_message_id", "bad_date", "labelled"))
 

@@ -70,35 +70,40 @@ def nonzero_buckets(vector_col: str, num_features: int = NUM_BUCKETS) -> Column:
 def bucket_document_frequency(tf: DataFrame, field: str, num_features: int = NUM_BUCKETS) -> DataFrame:
     """Per bucket: documents with at least one kept token there, and the IDF weight.
 
-    All buckets 0..num_features-1 appear; the document count N is one
-    aggregate joined as a single row.
+    All buckets 0..num_features-1 appear. One pass over the count vectors fits the
+    weights; only these few rows come back.
     """
-    per_doc = tf.select(F.explode(nonzero_buckets(f"{field}_tf", num_features)).alias("s"))
-    df_counts = per_doc.groupBy(F.col("s.bucket").alias("bucket")).agg(F.count(F.lit(1)).alias("df"))
-    n_docs = tf.agg(F.count(F.lit(1)).alias("n"))
-    buckets = tf.sparkSession.range(num_features).select(F.col("id").cast("int").alias("bucket"))
-    return (buckets.join(df_counts, "bucket", "left").crossJoin(F.broadcast(n_docs))
-            .select(F.lit(field).alias("field"), "bucket",
-                    F.coalesce("df", F.lit(0)).cast("long").alias("df"),
-                    F.ln((F.col("n") + 1) / (F.coalesce("df", F.lit(0)) + 1)).alias("idf")))
+    if tf.isEmpty():
+        found = [(0, 0.0)] * num_features
+    else:
+        model = IDF(inputCol=f"{field}_tf", outputCol=f"{field}_tfidf").fit(tf)
+        found = list(zip(model.docFreq, model.idf.toArray()))
+    rows = [(field, bucket, int(df), float(idf)) for bucket, (df, idf) in enumerate(found)]
+    return tf.sparkSession.createDataFrame(rows, "field string, bucket int, df long, idf double")
 
 
 # ---- vocabulary recipe ---------------------------------------------------
 
+def all_terms(col: Column, lower: bool) -> Column:
+    """Runs of two or more word characters, optionally lower-cased."""
+    text = F.lower(col) if lower else col
+    return F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(WORD_TERM), 0)
+
+
 def word_terms(col: Column, lower: bool, stop_words: list[str] | None = None) -> Column:
-    """Runs of two or more word characters, optionally lower-cased, minus stop words.
+    """``all_terms`` minus stop words.
 
     Stop words are compared exactly, so with ``lower=False`` ``The`` is kept.
     """
-    text = F.lower(col) if lower else col
-    terms = F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(WORD_TERM), 0)
     stops = F.array(*[F.lit(w) for w in (stop_words if stop_words is not None else english_stop_words())])
-    return F.filter(terms, lambda t: ~F.array_contains(stops, t))
+    return F.filter(all_terms(col, lower), lambda t: ~F.array_contains(stops, t))
 
 
 def fit_vocabulary(docs: DataFrame, terms_col: str, top: int = VOCAB_SIZE,
                    min_df: float | None = None, max_df: float | None = None) -> DataFrame:
-    """The ``top`` terms by total count (ties by term), with df and smoothed IDF.
+    """The ``top`` terms by total count (ties by term) but for stop words, with df and smoothed IDF.
+
+    Stop words are dropped after counting, once for each distinct term.
 
     ``min_df`` and ``max_df`` are inclusive shares of the document count,
     applied before the top-k cut. Returns ``term, rank, total, df, idf``.
@@ -113,6 +118,7 @@ def fit_vocabulary(docs: DataFrame, terms_col: str, top: int = VOCAB_SIZE,
     stats = per_doc.groupBy("term").agg(F.sum("occ").cast("long").alias("total"),
                                         F.sum("doc").cast("long").alias("df"))
     n_docs = docs.agg(F.count(F.lit(1)).alias("n_docs"))
+    stats = stats.where(~F.col("term").isin(english_stop_words()))
     stats = stats.crossJoin(F.broadcast(n_docs))
     if min_df is not None:
         stats = stats.where(F.col("df") >= F.col("n_docs") * F.lit(float(min_df)))

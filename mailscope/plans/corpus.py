@@ -93,14 +93,14 @@ def _vocab_docs(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def subject_vocabulary(spark: SparkSession, base_dir: str) -> DataFrame:
     """The 300 most frequent lower-cased subject terms of usable rows, with smoothed IDF."""
-    docs = _vocab_docs(spark, base_dir).select(V.word_terms(F.col("subject"), lower=True).alias("terms"))
+    docs = _vocab_docs(spark, base_dir).select(V.all_terms(F.col("subject"), lower=True).alias("terms"))
     return V.fit_vocabulary(docs, "terms")
 
 
 def body_vocabulary(spark: SparkSession, base_dir: str) -> DataFrame:
     """The pruned body vocabulary: first 1,000 characters, case kept, df within 2%-90%."""
     docs = _vocab_docs(spark, base_dir).select(
-        V.word_terms(F.substring("body", 1, 1000), lower=False).alias("terms"))
+        V.all_terms(F.substring("body", 1, 1000), lower=False).alias("terms"))
     return V.fit_vocabulary(docs, "terms", min_df=0.02, max_df=0.90)
 
 

@@ -52,13 +52,16 @@ def replay_groups(spark: SparkSession, base_dir: str) -> DataFrame:
     """Email contents that reached the topic more than once under different ids.
 
     Records are grouped by a digest of their five content fields, computed
-    before the shuffle. Every aggregate has a map-side partial step and the
-    earliest record is picked with ``min`` over a struct, so a content shared
-    by many records is never gathered into one task.
+    before copies of a record are dropped, so bodies are never shuffled. Every
+    aggregate has a map-side partial step and the earliest record is picked with
+    ``min`` over a struct, so a content shared by many records is never gathered
+    into one task.
     """
-    decoded = D.decode_topic(topic(spark, base_dir)).where("is_object")
-    content = ["sender", "receiver", "date_text", "subject", "body"]
-    groups = (decoded.groupBy(content_digest(content).alias("content"))
+    content = content_digest(["sender", "receiver", "date_text", "subject", "body"])
+    records = D.distinct_records(
+        D.decode_values(topic(spark, base_dir)).where("is_object")
+        .select("partition", "offset", "timestamp", "message_id", content.alias("content")))
+    groups = (records.groupBy("content")
               .agg(F.count(F.lit(1)).alias("records"),
                    F.count_distinct("message_id").alias("message_ids"),
                    F.max(F.col("message_id").isNull().cast("int")).alias("has_null_id"),

@@ -25,21 +25,19 @@ INGEST_META = T.StructType([
     T.StructField("kafka_topic", T.StringType()),
 ])
 
-# A raw topic record as the ingest step stamps it. ``date`` is kept as text
-# here; ``date_number`` below reads the same key when it is a JSON number.
-RAW_EMAIL_TEXT = T.StructType([
-    T.StructField("message_id", T.StringType()),
+# A raw topic record as the ingest step stamps it. Where it matters whether the
+# JSON value is a string or a number, the field is a variant.
+RAW_EMAIL = T.StructType([
+    T.StructField("message_id", T.VariantType()),
     T.StructField("sender", T.StringType(), True, PII),
     T.StructField("receiver", T.StringType(), True, PII),
-    T.StructField("date", T.StringType()),
+    T.StructField("date", T.VariantType()),
     T.StructField("subject", T.StringType()),
     T.StructField("body", T.StringType()),
     T.StructField("urls", T.StringType()),
-    T.StructField("label", T.StringType()),
+    T.StructField("label", T.VariantType()),
 ])
 
-RAW_DATE_NUMBER = T.StructType([T.StructField("date", T.DoubleType())])
-
 # The landed topic: one row per delivered record.
 TOPIC_RECORD = T.StructType([
     T.StructField("partition", T.IntegerType()),

@@ -1,11 +1,13 @@
 """Jobs that write: store rewrites, quarantine routing, polling runs, corpus replay and CSV input."""
 
+import datetime as dt
 import os
 import tempfile
 
 import pytest
 from pyspark.sql import functions as F
 
+from mailscope.functions.text import address_of
 from mailscope.operators import decode as D
 from mailscope.operators import mailbox as MB
 from mailscope.operators import privacy as PV
@@ -34,7 +36,8 @@ def test_requests_rewrite_store_and_log(spark, small):
     PV.apply_requests_to_store(spark, f"{root}/index", reqs, f"{root}/log")
     expected = PV.apply_subject_requests(docs, reqs).count()
     assert store.read_current(spark, f"{root}/index").count() == expected
-    assert spark.read.parquet(f"{root}/log").count() >= 0
+    applicable = F.lower(F.trim("kind")).isin("erase", "correct") & F.col("address").isNotNull()
+    assert spark.read.parquet(f"{root}/log").count() == reqs.where(applicable).count() > 0
 
 
 def test_quarantine_routing_partitions_records(spark, odd):
@@ -81,3 +84,28 @@ def test_csv_corpus_multiline_quotes(spark):
     assert len(rows) == 2
     assert rows[0]["body"] == 'one, two\nthree "quoted"' and rows[0]["label"] == "1"
     assert df.columns == ["sender", "receiver", "date", "subject", "body", "urls", "label"]
+
+
+def test_failed_write_does_not_block_the_next(spark):
+    root = tempfile.mkdtemp(prefix="failed-")
+    store.write_next(spark.range(1), root)
+    os.makedirs(store.snapshot_path(root, 2))  # a write that never finished
+    store.write_next(spark.range(3), root)
+    assert store.read_current(spark, root).count() == 3
+    assert store.superseded(spark, root) == [store.snapshot_path(root, n) for n in (1, 2)]
+
+
+def test_erased_addresses_are_left_only_in_superseded_folders(spark, small):
+    root = tempfile.mkdtemp(prefix="erased-")
+    docs = spark.read.parquet(f"{small}/mail_index.parquet")
+    address = docs.where("sender IS NOT NULL").select(address_of("sender").alias("a")).first()["a"]
+    store.write_next(docs, f"{root}/index")
+    # a made-up request for the test
+    request = spark.createDataFrame([(1, dt.datetime(2024, 7, 1), address, "erase", None)],
+                                    "request_id long, received_at timestamp, address string, kind string, replacement string")
+    PV.apply_requests_to_store(spark, f"{root}/index", request, f"{root}/log")
+    old = store.superseded(spark, f"{root}/index")
+    named = (spark.read.parquet(f"{root}/index/*").withColumn("folder", F.col("_metadata.file_path"))
+             .where((address_of("sender") == address) | (address_of("receiver") == address)))
+    folders = {r["folder"].rsplit("/", 2)[-2] for r in named.select("folder").distinct().collect()}
+    assert folders == {path.rsplit("/", 1)[-1] for path in old}

@@ -138,3 +138,39 @@ def test_threat_trend_flush_keeps_closed_windows_whole(spark):
            for r in J.run_threat_trend(spark, f"{root}/landing", f"{root}/out", max_files_per_trigger=1).collect()}
     assert got[t0] == (2, 1)
     assert got[dt.datetime(2024, 3, 3, 11, 0)] == (1, 1)
+
+
+def index_rows(spark, rows):
+    """Made-up index documents for the test: id, message, date and time of indexing."""
+    df = spark.createDataFrame(rows, "doc_id string, message_id string, date timestamp, indexed_at timestamp")
+    return df.select(*[F.col(f.name) if f.name in df.columns else F.lit(None).cast(f.dataType).alias(f.name)
+                       for f in schemas.MAIL_INDEX.fields])
+
+
+def test_stored_index_keeps_one_document_when_a_message_changes_its_day(spark):
+    import datetime as dt
+
+    table = tempfile.mkdtemp(prefix="index-day-")
+    day = [dt.datetime(2024, 3, d) for d in range(1, 6)]
+    J.upsert_index(index_rows(spark, [("d1", "m1", day[0], day[0]), ("d2", None, None, None), ("d3", "m3", day[1], day[1])]),
+                   table, "first")
+    J.upsert_index(index_rows(spark, [("d4", "m1", day[2], day[3]), ("d2", None, None, None)]), table, "second")
+    J.upsert_index(index_rows(spark, [("d0", "m1", day[4], day[2])]), table, "late")
+    assert sorted(r["doc_id"] for r in J.stored_index(spark, table).collect()) == ["d2", "d3", "d4"]
+
+
+def test_killed_index_write_loses_nothing(spark, monkeypatch):
+    import datetime as dt
+
+    import pytest
+
+    table, day = tempfile.mkdtemp(prefix="index-killed-"), dt.datetime(2024, 3, 1)
+    J.upsert_index(index_rows(spark, [("d1", "m1", day, day)]), table, "first")
+    batch = index_rows(spark, [("d2", "m2", day, day)])
+    with monkeypatch.context() as patch:
+        patch.setattr(J.store, "write_next", lambda *_: (_ for _ in ()).throw(OSError("killed")))
+        with pytest.raises(OSError):
+            J.upsert_index(batch, table, "second")
+    assert [r["doc_id"] for r in J.stored_index(spark, table).collect()] == ["d1"]
+    J.upsert_index(batch, table, "second")
+    assert sorted(r["doc_id"] for r in J.stored_index(spark, table).collect()) == ["d1", "d2"]

@@ -1,9 +1,10 @@
-"""Command line: list the jobs or run one over a folder of stored tables.
+"""Command line: list the jobs, run one over a folder of stored tables, or keep a stream running.
 
     python -m mailscope list
     python -m mailscope run link_findings /data/mail --out /data/reports/link_findings
     python -m mailscope run threat_trend /data/mail --show 20
     python -m mailscope run batch_score /data/mail --set model_path=/models/v1 --out /data/scores
+    python -m mailscope stream links /data/links --path /data/landing --every "1 minute"
 """
 
 from __future__ import annotations
@@ -14,6 +15,7 @@ import sys
 
 from mailscope.plans import corpus, index, links, mailbox, models, streams, topic
 from mailscope.session import build_session
+from mailscope.streaming import io, live
 
 MODULES = [topic, links, corpus, index, mailbox, models, streams]
 HELPERS = {"topic", "corpus", "index", "usable", "phishing_score", "search", "encode_json", "decode_json",
@@ -44,8 +46,26 @@ def main(argv: list[str] | None = None) -> int:
     run.add_argument("--show", type=int, default=0, help="print this many rows")
     run.add_argument("--set", action="append", default=[], metavar="NAME=TEXT", help="a text parameter of the job")
     run.add_argument("--master", default=None, help="Spark master, for example local[8]")
+    stream = sub.add_parser("stream", help="run a stream until it is stopped")
+    stream.add_argument("name", choices=live.STREAMS)
+    stream.add_argument("out_dir", help="folder for the results and the checkpoint")
+    stream.add_argument("--path", help="landing folder to read")
+    stream.add_argument("--servers", help="Kafka servers, with --topic to read and --out-topic to write")
+    stream.add_argument("--topic")
+    stream.add_argument("--out-topic")
+    stream.add_argument("--model-path", help="saved model for the score stream")
+    stream.add_argument("--every", default="1 minute", help="time between batches")
+    stream.add_argument("--once", action="store_true", help="handle what has arrived, then stop")
+    stream.add_argument("--max-per-batch", type=int, help="files or Kafka records in a batch at most")
+    stream.add_argument("--dedup-within", default="7 days", help="drop copies that arrive within this time")
+    stream.add_argument("--master", default=None)
     args = parser.parse_args(argv)
 
+    if args.command == "stream":
+        spark = build_session(args.master, app_name=f"mailscope-{args.name}")
+        io.drain(live.start(spark, args.name, args.out_dir, args.path, args.topic, args.servers, args.out_topic,
+                            args.model_path, None if args.once else args.every, args.max_per_batch, args.dedup_within))
+        return 0
     catalog = jobs()
     if args.command == "list":
         for name, fn in catalog.items():

@@ -12,12 +12,13 @@ from mailscope import schemas
 def topic_stream(spark: SparkSession, path: str | None = None, topic: str | None = None,
                  servers: str | None = None, max_files_per_trigger: int | None = None,
                  schema=schemas.TOPIC_RECORD, starting_offsets: str = "earliest",
-                 min_partitions: int | None = None) -> DataFrame:
+                 min_partitions: int | None = None, max_offsets_per_trigger: int | None = None) -> DataFrame:
     """Records of a topic as a stream: ``partition, offset, timestamp, key, value``.
 
     With ``servers`` the topic is read from Kafka, from ``starting_offsets``
     (``earliest`` to replay what is retained, ``latest`` for new records only)
-    and split into at least ``min_partitions`` tasks; otherwise ``path`` names a
+    and split into at least ``min_partitions`` tasks, with at most
+    ``max_offsets_per_trigger`` records in a batch; otherwise ``path`` names a
     landing folder or glob of Parquet files.
     """
     if servers:
@@ -26,6 +27,8 @@ def topic_stream(spark: SparkSession, path: str | None = None, topic: str | None
                   .option("startingOffsets", starting_offsets))
         if min_partitions:
             reader = reader.option("minPartitions", min_partitions)
+        if max_offsets_per_trigger:
+            reader = reader.option("maxOffsetsPerTrigger", max_offsets_per_trigger)
         return (reader.load()
                 .select("partition", "offset", "timestamp", "key", "value"))
     reader = spark.readStream.schema(schema)

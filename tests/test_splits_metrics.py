@@ -79,3 +79,8 @@ def test_random_split_share(spark, medium):
     n = len(out)
     test = (out["split"] == "test").sum()
     assert abs(test - 0.2 * n) <= 4 * math.sqrt(0.16 * n)
+
+
+def test_auc_without_labels_has_zero_counts(spark):
+    rows = spark.createDataFrame([(0.5, None), (0.7, None)], "p double, label double")
+    assert tuple(M.exact_auc(rows, "p").first()) == (0, 0, None)

@@ -13,13 +13,13 @@ import argparse
 import inspect
 import sys
 
-from mailscope.plans import corpus, index, links, mailbox, models, streams, topic
+from mailscope.plans import alerts, corpus, index, links, mailbox, models, streams, topic
 from mailscope.session import build_session
 from mailscope.streaming import io, live
 
-MODULES = [topic, links, corpus, index, mailbox, models, streams]
+MODULES = [topic, links, alerts, corpus, index, mailbox, models, streams]
 HELPERS = {"topic", "corpus", "index", "usable", "phishing_score", "search", "encode_json", "decode_json",
-           "link_occurrences", "distinct_link_urls", "content_digest", "fit_and_save", "fit_hashed", "hashed_model"}
+           "link_occurrences", "distinct_link_urls", "content_digest", "fit_and_save", "fit_hashed", "hashed_model", "chosen_model"}
 
 
 def jobs() -> dict:
@@ -47,7 +47,7 @@ def main(argv: list[str] | None = None) -> int:
     run.add_argument("--set", action="append", default=[], metavar="NAME=TEXT", help="a text parameter of the job")
     run.add_argument("--master", default=None, help="Spark master, for example local[8]")
     stream = sub.add_parser("stream", help="run a stream until it is stopped")
-    stream.add_argument("name", choices=live.STREAMS)
+    stream.add_argument("name", choices=[*live.STREAMS, "service"])
     stream.add_argument("out_dir", help="folder for the results and the checkpoint")
     stream.add_argument("--path", help="landing folder to read")
     stream.add_argument("--servers", help="Kafka servers, with --topic to read and --out-topic to write")
@@ -63,8 +63,16 @@ def main(argv: list[str] | None = None) -> int:
 
     if args.command == "stream":
         spark = build_session(args.master, app_name=f"mailscope-{args.name}")
-        io.drain(live.start(spark, args.name, args.out_dir, args.path, args.topic, args.servers, args.out_topic,
-                            args.model_path, None if args.once else args.every, args.max_per_batch, args.dedup_within))
+        options = {"path": args.path, "topic": args.topic, "servers": args.servers, "out_topic": args.out_topic,
+                   "model_path": args.model_path, "every": None if args.once else args.every,
+                   "max_per_batch": args.max_per_batch, "dedup_within": args.dedup_within}
+        if args.name == "service":
+            queries = live.start_service(spark, args.out_dir, **options)
+            if not args.once:
+                spark.streams.awaitAnyTermination()  # raises if a stream fails, which ends the others too
+        else:
+            queries = [live.start(spark, args.name, args.out_dir, **options)]
+        io.drain(*queries)
         return 0
     catalog = jobs()
     if args.command == "list":

@@ -13,6 +13,7 @@ from mailscope.functions import patterns as P
 from mailscope.functions.text import _c
 
 LONG_PATH = 100
+FINDINGS = ["suspicious_keywords", "long_path", "embedded_credentials"]
 
 
 def scheme(url) -> Column:

@@ -33,7 +33,7 @@ def json_text(value: Column) -> Column:
     return F.try_validate_utf8(value.cast("string"))
 
 
-def parse_objects(df: DataFrame, text: Column, schema: T.StructType, keep: list[str]) -> DataFrame:
+def parse_objects(df: DataFrame, text: Column, schema: T.DataType, keep: list[str]) -> DataFrame:
     """``keep`` and ``json``: the fields of a JSON object, or null when the text is anything else.
 
     The parser alone stops after the first value and ignores what follows. Read as the
@@ -71,11 +71,13 @@ def decode_values(records: DataFrame, keep: list[str] | None = None) -> DataFram
     """Parse ``value`` into the eight email fields plus ``is_object``.
 
     ``date`` becomes a timestamp: ISO-8601 or mail-header text, or a JSON number
-    of epoch seconds. ``date_text`` keeps the raw text form of the key.
+    of epoch seconds. ``date_text`` keeps the raw text form of the key. ``has_id`` is
+    true where ``message_id`` is a string that is not empty.
     """
     keep = keep if keep is not None else [c for c in records.columns if c not in ("key", "value")]
     return _parsed(records, keep).select(
         *keep, F.col("json").isNotNull().alias("is_object"), _text("message_id").alias("message_id"),
+        (F.length(_string("message_id")) > 0).alias("has_id"),
         "json.sender", "json.receiver", _date().alias("date"), _text("date").alias("date_text"),
         "json.subject", "json.body", "json.urls", _text("label").alias("label"))
 
@@ -143,6 +145,27 @@ def quality_counts(topic: DataFrame) -> DataFrame:
                     "not_object", "no_message_id", "bad_date", "labelled"))
 
 
+def field_usage(topic: DataFrame) -> DataFrame:
+    """Per top-level key of the JSON objects: how often it is present, its JSON types and mail addresses.
+
+    Only names, types and one flag of each record are shuffled.
+    """
+    text = json_text(F.col("value"))
+    parsed = parse_objects(topic, text, T.MapType(T.StringType(), T.VariantType()), RECORD_KEY)
+    value = F.try_element_at("json", F.col("name"))
+    kind = F.coalesce(F.schema_of_variant(value), F.lit("VOID"))
+    has_address = F.try_variant_get(value, "$", "string").rlike("[A-Za-z0-9]@[A-Za-z0-9]")
+    fields = (parsed.select(*RECORD_KEY, "json", F.explode(F.array_distinct(F.map_keys("json"))).alias("name"))
+              .select(*RECORD_KEY, "name", kind.alias("kind"), ((kind == "STRING") & has_address).alias("address"))
+              .dropDuplicates([*RECORD_KEY, "name"]))
+    number = F.col("kind").rlike("^(BIGINT|DOUBLE|DECIMAL)")
+    return fields.groupBy(F.col("name").alias("field_path")).agg(
+        F.count(F.lit(1)).alias("present"), F.count_if(F.col("kind") == "VOID").alias("nulls"),
+        F.count_if(F.col("kind") == "STRING").alias("strings"), F.count_if(number).alias("numbers"),
+        F.count_if(~number & ~F.col("kind").isin("VOID", "STRING")).alias("others"),
+        F.count_if("address").alias("addresses"))
+
+
 def route_records(topic: DataFrame, quarantine_dir: str) -> DataFrame:
     """Append quarantined records to their own table and return the valid ones unchanged."""
     valid, quarantined = split_quarantine(topic)

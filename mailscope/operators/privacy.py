@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mailscope.functions.text import address_of, strip_space
+from mailscope.operators.decode import decode_values
 from mailscope.session import cut_lineage, shared_root
 from mailscope.sources import store
 
@@ -185,6 +186,46 @@ def apply_subject_requests(index: DataFrame, requests: DataFrame) -> DataFrame:
                      | F.coalesce(F.col("_ro") == "correct", F.lit(False))).alias("corrected")))
 
 
+def mail_to_delete(topic_mail: DataFrame, mailbox_mail: DataFrame, requests: DataFrame, as_of: str,
+                   days: int = 30) -> DataFrame:
+    """Stored original emails to delete: ``store, record, reason``, one row per record.
+
+    ``topic_mail`` is a decoded topic. A record goes with reason ``erase`` if someone it
+    names has asked for erasure by ``as_of``, else with ``expired`` if it is older than ``days``.
+    """
+    people = F.concat(F.array("sender"), F.coalesce(F.split("receiver", ","), F.array(F.lit(None).cast("string"))))
+    named = topic_mail.select(
+        F.lit("mail_topic").alias("store"), F.concat_ws("-", "partition", "offset").alias("record"),
+        F.col("timestamp").alias("at"), F.explode(people).alias("person"))
+    named = named.unionByName(mailbox_mail.select(
+        F.lit("mailbox_messages").alias("store"), F.col("id").alias("record"),
+        F.col("fetched_at").alias("at"), F.explode(F.array("from", "mailbox")).alias("person")))
+    now = F.lit(as_of).cast("timestamp")
+    erased = (requests.where((F.lower(strip_space("kind")) == "erase") & (F.col("received_at") <= now))
+              .select(address_of("address").alias("address")).where("address != ''").distinct())
+    records = (named.withColumn("address", address_of("person")).join(erased.withColumn("erase", F.lit(True)), "address", "left")
+               .groupBy("store", "record").agg(F.min("at").alias("at"), F.bool_or("erase").alias("erase")))
+    reason = F.when(F.col("erase"), "erase").when(F.col("at") < now - F.expr(f"INTERVAL {int(days)} DAYS"), "expired")
+    return records.select("store", "record", reason.alias("reason")).where("reason IS NOT NULL")
+
+
+def purge_stores(topic_dir: str, mailbox_dir: str, requests: DataFrame, as_of: str, log_dir: str) -> list[str]:
+    """Rewrite both stores (versioned snapshots) without the mail to delete, and log each deletion.
+
+    The log is written first; a run that was cut short can be repeated. Returns the
+    folders of older snapshots, which still hold the deleted emails until they are removed.
+    """
+    spark = requests.sparkSession
+    topic, mailbox = store.read_current(spark, topic_dir), store.read_current(spark, mailbox_dir)
+    log = cut_lineage(mail_to_delete(decode_values(topic), mailbox, requests, as_of))
+    log.withColumn("as_of", F.lit(as_of).cast("timestamp")).write.mode("append").parquet(log_dir)
+    for table, folder, record in ((topic, topic_dir, F.concat_ws("-", "partition", "offset")), (mailbox, mailbox_dir, F.col("id"))):
+        name = "mail_topic" if table is topic else "mailbox_messages"
+        gone = log.where(F.col("store") == name).select(F.col("record").alias("_record"))
+        store.write_next(table.join(gone, record == F.col("_record"), "left_anti"), folder)
+    return store.superseded(spark, topic_dir) + store.superseded(spark, mailbox_dir)
+
+
 def apply_retention_to_store(spark, index_dir: str, as_of: str) -> str:
     """Rewrite a stored index (versioned snapshots) with the retention rules; returns the new snapshot."""
     current = store.read_current(spark, index_dir)

@@ -19,6 +19,7 @@ from mailscope.plans import topic as topic_sql
 from mailscope.plans.topic import content_digest
 from mailscope.session import job_folder
 from mailscope.sources import read_table
+from mailscope.sources.corpus import read_corpus
 from mailscope.streaming.ingest import replay_corpus
 
 CORPUS_COLUMNS = [f.name for f in schemas.LABELLED_MAIL.fields]
@@ -180,9 +181,13 @@ def random_split(spark: SparkSession, base_dir: str) -> DataFrame:
     return S.random_split(corpus(spark, base_dir).select(*CORPUS_COLUMNS))
 
 
-def corpus_replay(spark: SparkSession, base_dir: str, n: int | None = None) -> DataFrame:
-    """The corpus replayed as wire-email JSON lines; ``n=None`` replays every record."""
-    return replay_corpus(corpus(spark, base_dir), n, job_folder(spark, "corpus-replay") + "/lines")
+def corpus_replay(spark: SparkSession, base_dir: str, n: int | None = None, corpus_path: str | None = None) -> DataFrame:
+    """The corpus replayed as wire-email JSON lines; ``n=None`` replays every record.
+
+    ``corpus_path`` names another corpus than the stored one, a CSV file or a Parquet table.
+    """
+    rows = read_corpus(spark, corpus_path) if corpus_path else corpus(spark, base_dir)
+    return replay_corpus(rows, n, job_folder(spark, "corpus-replay") + "/lines")
 
 
 # ---- reference SQL (DuckDB dialect) over the stored tables as views ---------

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from mailscope.functions.dates import utc_date
 from mailscope.functions.text import address_of
 from mailscope.operators import decode as D
+from mailscope.operators.privacy import mail_to_delete
 from mailscope.sources import read_table
 
 
@@ -75,6 +76,30 @@ def replay_groups(spark: SparkSession, base_dir: str) -> DataFrame:
                     "records", "message_ids", "first_seen", "last_seen"))
 
 
+def topic_catalog_audit(spark: SparkSession, base_dir: str, dataset: str = "email.raw") -> DataFrame:
+    """Fields that the topic's emails really have, beside what the field catalog says of them.
+
+    Shows fields the catalog lacks, changed types, and addresses in fields not tagged as personal.
+    """
+    catalog = (read_table(spark, base_dir, "field_tags").where(F.col("dataset") == dataset)
+               .groupBy("field_path").agg(F.min("field_type").alias("field_type"),
+                                          F.bool_or(F.array_contains("tags", "pii")).alias("tagged")))
+    usage = D.field_usage(topic(spark, base_dir))
+    counts = [F.coalesce(name, F.lit(0)).alias(name) for name in usage.columns[1:]]
+    return (usage.join(catalog.withColumn("listed", F.lit(True)), "field_path", "full")
+            .select("field_path", F.coalesce("listed", F.lit(False)).alias("listed"), "field_type",
+                    F.coalesce("tagged", F.lit(False)).alias("tagged"), *counts))
+
+
+def raw_mail_purge(spark: SparkSession, base_dir: str, as_of: str = "2024-07-01T00:00:00Z") -> DataFrame:
+    """Original emails to delete from the topic and the mailbox store, with the reason.
+
+    ``privacy.purge_stores`` carries the deletions out.
+    """
+    return mail_to_delete(D.decode_values(topic(spark, base_dir)), read_table(spark, base_dir, "mailbox_messages"),
+                          read_table(spark, base_dir, "subject_requests"), as_of)
+
+
 def approx_distinct_senders(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per day, exact record count and a HyperLogLog++ estimate of distinct senders.
 
@@ -199,3 +224,37 @@ g AS (SELECT count(*) AS records, count(DISTINCT message_id) AS message_ids,
 SELECT first_partition, first_offset, records, message_ids, first_seen, last_seen
 FROM g WHERE records >= 2 AND id_values >= 2
 """
+
+TOPIC_CATALOG_AUDIT_SQL = "WITH " + DECODED_TOPIC_SQL + r""",
+keys AS (SELECT "partition", "offset", t, unnest(json_keys(t)) AS name FROM obj WHERE is_object),
+vals AS (SELECT DISTINCT "partition", "offset", name, json_extract(t, '$."' || name || '"') AS v FROM keys),
+k AS (SELECT name, coalesce(json_type(v), 'NULL') AS kind, v ->> '$' AS s FROM vals),
+u AS (SELECT name, count(*) AS present, count(*) FILTER (WHERE kind = 'NULL') AS nulls,
+             count(*) FILTER (WHERE kind = 'VARCHAR') AS strings,
+             count(*) FILTER (WHERE kind IN ('UBIGINT', 'BIGINT', 'DOUBLE', 'HUGEINT')) AS numbers,
+             count(*) FILTER (WHERE kind IN ('BOOLEAN', 'ARRAY', 'OBJECT')) AS others,
+             count(*) FILTER (WHERE kind = 'VARCHAR' AND regexp_matches(s, '[A-Za-z0-9]@[A-Za-z0-9]')) AS addresses
+      FROM k GROUP BY name),
+c AS (SELECT DISTINCT field_path, field_type, list_contains(tags, 'pii') AS tagged FROM field_tags WHERE dataset = 'email.raw')
+SELECT coalesce(name, field_path) AS field_path, field_path IS NOT NULL AS listed, field_type,
+       coalesce(tagged, false) AS tagged, coalesce(present, 0) AS present, coalesce(nulls, 0) AS nulls,
+       coalesce(strings, 0) AS strings, coalesce(numbers, 0) AS numbers, coalesce(others, 0) AS others,
+       coalesce(addresses, 0) AS addresses
+FROM u FULL JOIN c ON name = field_path
+"""
+
+RAW_MAIL_PURGE_SQL = "WITH " + DECODED_TOPIC_SQL + r""",
+people AS (
+  SELECT 'mail_topic' AS store, "partition" || '-' || "offset" AS record, "timestamp" AS seen,
+         unnest(list_append(coalesce(string_split(receiver, ','), []), sender)) AS p FROM dec
+  UNION ALL SELECT 'mailbox_messages', id, fetched_at, unnest(["from", mailbox]) FROM mailbox_messages
+  UNION ALL SELECT 'request', NULL, received_at, address FROM subject_requests
+  WHERE lower(trim(kind, ' ' || chr(9) || chr(10))) = 'erase' AND received_at <= TIMESTAMPTZ '2024-07-01 00:00:00+00'),
+addr AS (SELECT *, lower(trim(CASE WHEN regexp_matches(p, '<[^>]*>') THEN regexp_extract(p, '<([^>]*)>', 1) ELSE p END,
+                              ' ' || chr(9) || chr(10) || chr(11) || chr(12) || chr(13))) AS address FROM people),
+r AS (SELECT store, record, min(seen) AS seen,
+             coalesce(bool_or(address IN (SELECT address FROM addr WHERE store = 'request' AND address <> '')), false) AS erase
+      FROM addr WHERE store <> 'request' GROUP BY store, record)
+SELECT store, record, CASE WHEN erase THEN 'erase' ELSE 'expired' END AS reason
+FROM r WHERE erase OR seen < TIMESTAMPTZ '2024-06-01 00:00:00+00'
+"""

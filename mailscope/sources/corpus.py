@@ -11,16 +11,19 @@ from mailscope import schemas
 def read_csv_corpus(spark: SparkSession, path: str) -> DataFrame:
     """Read a corpus CSV with a header, multi-line quoted bodies and doubled quotes.
 
-    Columns are selected by name and typed as strings; nothing is inferred.
+    Columns are selected by name and typed as strings; nothing is inferred. Texts stay
+    as they are, spaces and line breaks included, and an empty field reads as null.
     A multi-line CSV file cannot be split, so the result is repartitioned by
     the caller when a file is large.
     """
     df = (spark.read
           .option("header", True).option("multiLine", True)
           .option("quote", '"').option("escape", '"').option("sep", ",")
+          # a set line separator keeps the reader from guessing it from breaks inside a body
+          .option("lineSep", "\n").option("emptyValue", "")
           .option("mode", "PERMISSIVE")
           .csv(path))
-    return df.select(*[(df[f.name] if f.name in df.columns else F.lit(None)).cast("string").alias(f.name)
+    return df.select(*[(F.nullif(df[f.name], F.lit("")) if f.name in df.columns else F.lit(None)).cast("string").alias(f.name)
                        for f in schemas.LABELLED_MAIL.fields])
 
 

@@ -1,5 +1,7 @@
 """Model invariants: vector width, probabilities, save/load equality and held-out quality."""
 
+import tempfile
+
 from pyspark.sql import functions as F
 
 from mailscope.operators import metrics as M
@@ -52,8 +54,6 @@ def test_stream_score_equals_batch(spark, medium):
 
 
 def test_fanout_resumes_without_repeats(spark, small):
-    import tempfile
-
     from mailscope.streaming import jobs as J
 
     root = tempfile.mkdtemp(prefix="fanout-")
@@ -66,3 +66,22 @@ def test_fanout_resumes_without_repeats(spark, small):
     distinct = topic.select("partition", "offset").distinct().count()
     assert features.count() == distinct == features.select("partition", "offset").distinct().count()
     assert predictions.count() == distinct
+
+
+def test_backfilled_emails_are_no_longer_missing(spark, small):
+    root = tempfile.mkdtemp(prefix="backfill-")
+    path = models.fit_hashed(spark, small)["path"]
+    indexed = {r[0] for r in spark.read.parquet(f"{small}/mail_index.parquet").select("message_id").collect()}
+    first = [r["message_id"] for r in models.score_backfill(spark, small, model_path=path, index_dir=root).collect()]
+    assert len(set(first)) == len(first) > 0 and not indexed & set(first)
+    assert models.score_backfill(spark, small, model_path=path, index_dir=root).isEmpty()
+
+
+def test_promotion_serves_the_better_model(spark, small):
+    root = tempfile.mkdtemp(prefix="registry-")
+    report = {r["model"]: r for r in models.model_promotion(spark, small, registry=root).collect()}
+    current, candidate = report["current"], report["candidate"]
+    assert candidate["train_rows"] > current["train_rows"] and candidate["test_rows"] == current["test_rows"] > 0
+    assert candidate["serving"] == (candidate["auc"] >= current["auc"]) != current["serving"]
+    assert ("candidate" in models.serving_path(spark, root)) == candidate["serving"]
+    assert models.batch_score(spark, small, registry=root).count() > 0

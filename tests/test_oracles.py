@@ -2,10 +2,15 @@
 
 import pytest
 
-from mailscope.plans import corpus, index, links, mailbox, streams, topic
+from mailscope.plans import alerts, corpus, index, links, mailbox, streams, topic
 from tests.oracle import assert_same
 
 CASES = [
+    ("topic_catalog_audit", topic.topic_catalog_audit, topic.TOPIC_CATALOG_AUDIT_SQL),
+    ("raw_mail_purge", topic.raw_mail_purge, topic.RAW_MAIL_PURGE_SQL),
+    ("first_contact_alerts", alerts.first_contact_alerts, alerts.FIRST_CONTACT_ALERTS_SQL),
+    ("links_changed_after_delivery", alerts.links_changed_after_delivery, alerts.LINKS_CHANGED_AFTER_DELIVERY_SQL),
+    ("verdict_link_evidence", alerts.verdict_link_evidence, alerts.VERDICT_LINK_EVIDENCE_SQL),
     ("raw_decode", topic.raw_decode, topic.RAW_DECODE_SQL),
     ("raw_quality_counts", topic.raw_quality_counts, topic.RAW_QUALITY_COUNTS_SQL),
     ("date_normalize", corpus.date_normalize, corpus.DATE_NORMALIZE_SQL),

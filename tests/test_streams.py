@@ -66,7 +66,7 @@ def test_index_sink_equals_batch_upsert(spark, odd):
     docs = spark.read.parquet(f"{odd}/mail_index.parquet")
     land(docs, f"{root}/landing", "indexed_at")
     got = J.run_index_sink(spark, f"{root}/landing", f"{root}/out", max_files_per_trigger=1)
-    want = J.latest_per_message(J.index_documents(docs))
+    want = J.latest_per_key(J.index_documents(docs), J.document_key(), ["indexed_at", "doc_id"])
     assert spark_rows(got) == spark_rows(want.select(*got.columns))
     assert got.where(F.col("message_id").isNotNull()).groupBy("message_id").count().where("count > 1").count() == 0
 
@@ -156,7 +156,7 @@ def test_stored_index_keeps_one_document_when_a_message_changes_its_day(spark):
                    table, "first")
     J.upsert_index(index_rows(spark, [("d4", "m1", day[2], day[3]), ("d2", None, None, None)]), table, "second")
     J.upsert_index(index_rows(spark, [("d0", "m1", day[4], day[2])]), table, "late")
-    assert sorted(r["doc_id"] for r in J.stored_index(spark, table).collect()) == ["d2", "d3", "d4"]
+    assert sorted(r["doc_id"] for r in J.stored_rows(spark, table).collect()) == ["d2", "d3", "d4"]
 
 
 def test_killed_index_write_loses_nothing(spark, monkeypatch):
@@ -171,6 +171,6 @@ def test_killed_index_write_loses_nothing(spark, monkeypatch):
         patch.setattr(J.store, "write_next", lambda *_: (_ for _ in ()).throw(OSError("killed")))
         with pytest.raises(OSError):
             J.upsert_index(batch, table, "second")
-    assert [r["doc_id"] for r in J.stored_index(spark, table).collect()] == ["d1"]
+    assert [r["doc_id"] for r in J.stored_rows(spark, table).collect()] == ["d1"]
     J.upsert_index(batch, table, "second")
-    assert sorted(r["doc_id"] for r in J.stored_index(spark, table).collect()) == ["d1", "d2"]
+    assert sorted(r["doc_id"] for r in J.stored_rows(spark, table).collect()) == ["d1", "d2"]

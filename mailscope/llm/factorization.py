@@ -95,7 +95,7 @@ def train(found: Rows, form: np.ndarray, labels: np.ndarray, rounds: int = 12, s
         rows = _with_form(found, form, low, high)
         factors = draw.normal(0, 0.05, (width, RANK))
         seen_w, seen_f = np.full(width, 1e-3), np.full((width, RANK), 1e-3)
-        for _ in range(max(rounds, steps * batch // len(labels))):
+        for _ in range(max(rounds, steps * batch // max(batch, len(labels)))):
             order = draw.permutation(len(labels))
             for some in (order[i:i + batch] for i in range(0, len(order), batch)):
                 size = np.diff(rows.bounds)[some]

@@ -5,6 +5,7 @@ import re
 
 import numpy as np
 
+import corpus_pipeline
 from mailscope.llm import archives, boosting, personal_data
 from mailscope.llm.contamination import mark_contamination, remove_contamination
 from mailscope.llm.factorization import document_quality
@@ -50,6 +51,14 @@ def test_repeated_passages_stay_where_they_came_first(spark):
         (1, "a\nb\nc\nd", 0), (1, "a\nb\nc\nd", 0), (2, "x\n\ny", 3), (3, "r\nr\nr", 2), (4, "b\nc", 0), (5, None, 0), (6, "", 0)], key=str)
 
 
+def test_near_copies_leave_the_corpus(spark):
+    # One word of 50 differs: 41 of 51 five-word shingles are common, but only 45 of 51 three-word ones.
+    words = [f"w{i}" for i in range(50)]
+    texts = [" ".join(words), " ".join([*words[:25], "other", *words[26:]]), " ".join([*words[:20], "a", *words[21:30], "b", *words[31:]])]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert sorted(r["doc_id"] for r in corpus_pipeline.drop_near_duplicates(spark, docs, "").collect()) == [0, 2]
+
+
 def test_mixture_meets_targets(spark):
     rows = [(i, "w " * (i % 7 + 1), "abc"[i % 3] if i % 10 else None) for i in range(3000)] + [(9999, None, "z")]
     docs = spark.createDataFrame(rows, "doc_id long, text string, source string")

@@ -1,30 +1,44 @@
-"""Remove passages of three or more lines that occurred before.
+"""Remove passages of three or more lines, or of more than 50 words, that occurred before.
 
-Every run of three consecutive lines is hashed. A run found more than once stays
-where it first occurs, in order of document id and line, and all lines that later
-occurrences cover are removed. Overlapping runs merge into passages of any length.
+Every run of three consecutive lines is hashed, and every run of one or two lines that
+holds more than 50 words. A run found more than once stays where it first occurs, in
+order of document id and line, and all lines that later occurrences cover are removed.
+Overlapping runs merge into passages of any length.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mailscope.sources.tables import read_table
 
 WINDOW = 3
+# Runs of fewer lines count if they hold more words than this.
+SHORT_WORDS = 50
+
+
+def _runs(length: int, window: int) -> Column:
+    """Hash and line numbers of the runs of ``length`` lines that count as passages."""
+    def run(start: Column) -> list[Column]:
+        return [F.get("lines", start + i) for i in range(length)]
+
+    starts = F.filter(F.expr("sequence(0, size(lines))"), lambda i: i + length <= F.size("lines"))
+    if length < window:
+        starts = F.filter(starts, lambda i: sum(x["words"] for x in run(i)) > SHORT_WORDS)
+    return F.transform(starts, lambda i: F.struct(
+        F.xxhash64(*[x["line"] for x in run(i)]).alias("hash"), F.array(*[x["at"] for x in run(i)]).alias("at")))
 
 
 def repeated_lines(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
                    window: int = WINDOW) -> DataFrame:
     """Lines to remove: ``doc``, ``digest`` of the text, and ``lines``, 0-based line numbers."""
     lines = F.transform(F.split(F.col(text_column), "\n"), lambda line, at: F.struct(at.alias("at"), F.trim(line).alias("line")))
-    lines = F.filter(lines, lambda x: x["line"] != "")
-    numbers = F.expr(f"sequence(1, size(lines) - {window - 1})")
-    runs = F.transform(numbers, lambda i: F.struct(
-        F.xxhash64(F.slice("lines.line", i, window)).alias("hash"), F.slice("lines.at", i, window).alias("at")))
+    lines = F.transform(F.filter(lines, lambda x: x["line"] != ""), lambda x: F.struct(
+        x["at"].alias("at"), x["line"].alias("line"), F.regexp_count(x["line"], F.lit(r"\S+")).alias("words")))
+    runs = F.concat(*[_runs(length, window) for length in range(1, window + 1)])
     rows = (docs.select(F.col(id_column).alias("doc"), F.xxhash64(text_column).alias("digest"), lines.alias("lines"))
-            .where(F.size("lines") >= window)
+            .where(F.size("lines") > 0)
             .select("doc", "digest", F.explode(runs).alias("run")).select("doc", "digest", "run.hash", "run.at"))
     first = (rows.groupBy("hash").agg(F.min(F.struct("doc", "digest", "at")).alias("first"), F.count("*").alias("n"))
              .where("n > 1").select("hash", "first"))
@@ -41,8 +55,8 @@ def remove_repeated_lines(docs: DataFrame, id_column: str = "doc_id", text_colum
     """``docs`` without the lines of repeated passages, and ``lines_removed``, their number.
 
     Lines are compared without surrounding spaces, and blank lines are skipped over.
-    Texts of fewer than three lines with content, null and empty texts stay as they
-    are. Rows that repeat an id with the same text count as one document, so they
+    Repeats of one or two lines stay unless they hold more than 50 words; null and empty
+    texts stay as they are. Rows that repeat an id with the same text count as one document, so they
     don't remove each other. A ``lines_removed`` column of the input is replaced.
     """
     gone = repeated_lines(docs, id_column, text_column, window).select(F.struct("doc", "digest", "lines").alias("gone_"))

@@ -51,6 +51,16 @@ def test_repeated_passages_stay_where_they_came_first(spark):
         (1, "a\nb\nc\nd", 0), (1, "a\nb\nc\nd", 0), (2, "x\n\ny", 3), (3, "r\nr\nr", 2), (4, "b\nc", 0), (5, None, 0), (6, "", 0)], key=str)
 
 
+def test_long_passages_of_few_lines_are_removed(spark):
+    long, half, rest = (" ".join(f"{name}{i}" for i in range(n)) for name, n in (("a", 51), ("b", 30), ("c", 21)))
+    fifty = long.rsplit(" ", 1)[0]
+    rows = [(1, f"{long}\nx"), (2, f"y\n {long}"), (3, f"{half}\n{rest}"), (4, f"{half}\n\n{rest}\nz"), (5, half), (6, fifty), (7, fifty),
+            (8, long), (9, f"{long} d\n{long} d")]
+    found = remove_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).orderBy("doc_id").collect()
+    assert [tuple(r)[1:] for r in found] == [
+        (rows[0][1], 0), ("y", 1), (rows[2][1], 0), ("\nz", 2), (half, 0), (fifty, 0), (fifty, 0), ("", 1), (f"{long} d", 1)]
+
+
 def test_near_copies_leave_the_corpus(spark):
     # One word of 50 differs: 41 of 51 five-word shingles are common, but only 45 of 51 three-word ones.
     words = [f"w{i}" for i in range(50)]

@@ -8,11 +8,18 @@ after the other.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mailscope.sources.tables import read_table
 
+# Where a sentence ends: after a mark before a space or line end.
+SENTENCE_END = r"(?<=[.:;!?])\s+"
+# A line without letters or digits, such as the empty lines of a comment block.
+BLANK_LINE = r"\n[^A-Za-z0-9\n]*\n"
+
 # Sentences of public licence texts and notices. An identifier may have several wordings.
 SENTENCES = [
     ("mit-notice", "Released under the MIT License."),
@@ -33,13 +40,10 @@ SENTENCES = [
     ("gpl-3.0-notice", "This work is licensed under the GNU General Public License, version 3."),
     ("gpl-3.0-notice", "Licensed under the GNU General Public License, version 3."),
     ("gpl-2.0-notice", "This work is licensed under the GNU General Public License, version 2."),
-    ("gpl-grant-3", "This program is free software: you can redistribute it and/or modify it under the terms of the "
-                    "GNU General Public License as published by the Free Software Foundation, either version 3 of the "
-                    "License, or (at your option) any later version."),
-    ("gpl-grant-2", "This program is free software; you can redistribute it and/or modify it under the terms of the "
-                    "GNU General Public License as published by the Free Software Foundation; either version 2 of the "
-                    "License, or (at your option) any later version."),
+    ("gpl-free", "This program is free software;"),
+    ("gpl-free", "This library is free software;"),
     ("gpl-warranty", "This program is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY;"),
+    ("gpl-warranty", "This library is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY;"),
     ("bsd-grant", "Redistribution and use in source and binary forms, with or without modification, are permitted "
                   "provided that the following conditions are met:"),
     ("bsd-source", "Redistributions of source code must retain the above copyright notice, this list of conditions "
@@ -55,35 +59,60 @@ SENTENCES = [
 RULES = [
     ("MIT", ["mit-notice"]), ("MIT", ["mit-grant", "mit-condition"]),
     ("Apache-2.0", ["apache-2.0-notice"]), ("Apache-2.0", ["apache-2.0-grant", "apache-2.0-use"]),
-    ("GPL-3.0-only", ["gpl-3.0-notice"]), ("GPL-3.0-or-later", ["gpl-grant-3", "gpl-warranty"]),
-    ("GPL-2.0-only", ["gpl-2.0-notice"]), ("GPL-2.0-or-later", ["gpl-grant-2", "gpl-warranty"]),
+    ("GPL-3.0-only", ["gpl-3.0-notice"]), ("GPL-2.0-only", ["gpl-2.0-notice"]),
     ("BSD-2-Clause", ["bsd-grant", "bsd-source", "bsd-binary"]),
     ("CC-BY-4.0", ["cc-by-4.0-notice"]), ("CC-BY-SA-4.0", ["cc-by-sa-4.0-notice"]),
     ("CC-BY-NC-4.0", ["cc-by-nc-4.0-notice"]),
 ]
 
 
+def _add_gnu(name: str, title: str, version: str) -> None:
+    """Add the notices of one GNU licence, which have a comma or a semicolon before the version."""
+    terms = (f"you can redistribute it and/or modify it under the terms of the GNU {title} Public License as published by "
+             "the Free Software Foundation")
+    family = name.split("-")[0].lower() + "-" + title.split()[0].lower()
+    SENTENCES.append((f"{family}-terms", f"{terms};"))
+    for kind, which in (("or-later", f"either version {version} of the License, or (at your option) any later version."),
+                        ("only", f"version {version} of the License.")):
+        SENTENCES.extend([(f"{name.lower()}-{kind}", f"{terms}, {which}"), (f"version-{version}-{kind}", which)])
+        RULES.extend([(f"{name}-{kind}", [f"{name.lower()}-{kind}"]),
+                      (f"{name}-{kind}", [f"{family}-terms", f"version-{version}-{kind}"])])
+
+
+for gnu in [("GPL-2.0", "General", "2"), ("GPL-3.0", "General", "3")]:
+    _add_gnu(*gnu)
+
+
 def _normal(text: Column) -> Column:
     """Lower-case words, each after one space."""
     return F.regexp_replace(F.concat(F.lit(" "), F.lower(text)), "[^a-z0-9]+", " ")
 
 
+def _with_lines(part: Column) -> Column:
+    """The part and, if it spans lines, each of them."""
+    return F.when(F.contains(part, F.lit("\n")), F.concat(F.array(part), F.split(part, "\n"))).otherwise(F.array(part))
+
+
 def find_licenses(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
                   sentences: list[tuple[str, str]] = SENTENCES, rules: list[tuple[str, list[str]]] = RULES) -> DataFrame:
     """Licence sentences and licences of each document that has a known sentence.
 
     Returns the id, ``sentences`` (identifiers in text order, repeats included) and
     ``licenses`` (sorted; empty if no rule matches). A sentence may run over several
-    lines or fill one line without a full stop. Null and empty texts have none. Rows
+    lines or fill one line or paragraph without a full stop. Each wording in ``sentences``
+    must be a single sentence, as texts are compared sentence by sentence. Null and empty texts have none. Rows
     that repeat an id are joined into one.
     """
+    for name, wording in sentences:
+        if re.search(SENTENCE_END, wording.strip()):
+            raise ValueError(f"wording of {name} has more than one sentence: {wording}")
     spark = docs.sparkSession
     known = (spark.createDataFrame(sentences, "name string, wording string")
              .select("name", F.trim(_normal(F.col("wording"))).alias("normal")).distinct())
-    # Sentences end at a mark before a space or line end. One that spans lines is also tried line by line.
-    parts = F.split(F.col(text_column), r"(?<=[.:;!?])\s+")
-    parts = F.flatten(F.transform(parts, lambda s: F.when(
-        F.contains(s, F.lit("\n")), F.concat(F.array(s), F.split(s, "\n"))).otherwise(F.array(s))))
+    # A sentence that spans lines is also tried by paragraph, as titles have no full stop, and line by line.
+    parts = F.flatten(F.transform(F.split(F.col(text_column), SENTENCE_END), lambda s: F.when(
+        F.rlike(s, F.lit(BLANK_LINE)), F.concat(F.array(s), F.flatten(F.transform(F.split(s, BLANK_LINE), _with_lines))))
+        .otherwise(_with_lines(s))))
     found = (docs.select(F.col(id_column).alias("doc"), F.posexplode(parts).alias("at", "part"))
              .select("doc", "at", F.trim(_normal(F.col("part"))).alias("normal"))
              .join(F.broadcast(known), "normal")

@@ -2,6 +2,7 @@
 
 import gzip
 import re
+import textwrap
 
 import numpy as np
 
@@ -9,7 +10,7 @@ import corpus_pipeline
 from mailscope.llm import archives, boosting, personal_data
 from mailscope.llm.contamination import mark_contamination, remove_contamination
 from mailscope.llm.factorization import document_quality
-from mailscope.llm.licenses import find_licenses
+from mailscope.llm.licenses import RULES, find_licenses
 from mailscope.llm.lines import remove_repeated_lines
 from mailscope.llm.mixing import mix_sources, plan_mixture
 from mailscope.llm.quality_rules import text_statistics
@@ -132,6 +133,43 @@ def test_licenses(spark):
     assert [(r[0], r["licenses"]) for r in found] == [(1, ["MIT"]), (4, ["CC-BY-NC-4.0"])]
 
 
+def test_every_license_rule_finds_its_notice(spark):
+    gnu = ("Copyright (C) 2020 A. Holder\n\nThis {0} is free software{4} you can redistribute it and/or modify it under the terms of the GNU {1} "
+           "Public License as published by the Free Software Foundation{2} {3}\n\nThis {0} is distributed in the hope that it will be "
+           "useful, but WITHOUT ANY WARRANTY; without even the implied warranty of MERCHANTABILITY.")
+    notices = [(f"{name}-{kind}", gnu.format("library" if name[0] == "L" else "program", title, mark, which.format(version), start))
+               for name, title, version in [("GPL-2.0", "General", "2"), ("GPL-3.0", "General", "3")]
+               for kind, which in [("or-later", "either version {} of the License, or (at your option) any later version."),
+                                   ("only", "version {} of the License.")]
+               for mark, start in [(",", ":"), (";", ";")]]
+    bsd = ("Copyright (c) 2020, A Holder\n\nRedistribution and use in source and binary forms, with or without modification, are permitted "
+           "provided that the following conditions are met:\n\n1. Redistributions of source code must retain the above copyright notice, "
+           "this list of conditions and the following disclaimer.\n\n2. Redistributions in binary form must reproduce the above copyright "
+           "notice, this list of conditions and the following disclaimer in the documentation and/or other materials provided with the "
+           "distribution.\n\n")
+    end = "THIS SOFTWARE IS PROVIDED \"AS IS\"."
+    notices += [
+        ("BSD-2-Clause", bsd + end),
+        ("MIT", "MIT License\n\nCopyright (c) 2020 A Holder\n\nPermission is hereby granted, free of charge, to any person obtaining a copy "
+         "of this software and associated documentation files (the \"Software\"), to deal in the Software without restriction, including "
+         "without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, "
+         "and to permit persons to whom the Software is furnished to do so, subject to the following conditions:\n\nThe above copyright "
+         "notice and this permission notice shall be included in all copies or substantial portions of the Software."),
+        ("Apache-2.0", "Copyright 2020 A Holder\n\nLicensed under the Apache License, Version 2.0 (the \"License\"); you may not use this "
+         "file except in compliance with the License. You may obtain a copy of the License at"),
+        ("MIT", "Released under the MIT License."), ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
+        ("GPL-3.0-only", "Licensed under the GNU General Public License, version 3."),
+        ("GPL-2.0-only", "This work is licensed under the GNU General Public License, version 2."),
+        *[(f"CC-{kind}-4.0", f"Licensed under CC {kind} 4.0.") for kind in ("BY", "BY-SA", "BY-NC")]]
+    # As in the comment at the top of a source file.
+    rows = [(i, "\n".join(" * " + line for part in text.split("\n") for line in textwrap.wrap(part, 72) or [""]))
+            for i, (_, text) in enumerate(notices)]
+    found = find_licenses(spark.createDataFrame(rows, "doc_id long, text string")).orderBy("doc_id").collect()
+    assert [r["licenses"] for r in found] == [[name] for name, _ in notices]
+    chains = ["|".join(["", *r["sentences"], ""]) for r in found]
+    assert [ids for _, ids in RULES if not any("|".join(["", *ids, ""]) in chain for chain in chains)] == []
+
+
 def test_archives_round_trip(spark, tmp_path):
     head = b"HTTP/1.1 200 OK\r\n\r\n"
     pages = [b"<p>one</p>\r\n\r\nWARC/1.0\r\n", b"", b"<p>one</p>\r\n\r\nWARC/1.0\r\n", "é\n".encode(), b""]

@@ -3,7 +3,8 @@
 Sentences are normalized to lower-case words and looked up among known licence
 sentences. The identifiers found in a document, in order, are then matched against
 licence rules: a licence is reported if the identifiers of one of its rules occur one
-after the other.
+after the other. Longer rules go first and use up their sentences, so a licence that
+contains another one's text is not reported as both.
 """
 
 from __future__ import annotations
@@ -51,6 +52,29 @@ SENTENCES = [
     ("bsd-binary", "Redistributions in binary form must reproduce the above copyright notice, this list of conditions "
                    "and the following disclaimer in the documentation and/or other materials provided with the "
                    "distribution."),
+    ("bsd-advertising", "All advertising materials mentioning features or use of this software must display the "
+                        "following acknowledgement:"),
+    ("bsd-names", "Neither the name of the copyright holder nor the names of its contributors may be used to endorse or "
+                  "promote products derived from this software without specific prior written permission."),
+    ("bsd-names", "The name of the author may not be used to endorse or promote products derived from this software without "
+                  "specific prior written permission."),
+    ("isc-grant", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee "
+                  "is hereby granted, provided that the above copyright notice and this permission notice appear in all "
+                  "copies."),
+    ("isc-grant", "Permission to use, copy, modify, and distribute this software for any purpose with or without fee is "
+                  "hereby granted, provided that the above copyright notice and this permission notice appear in all "
+                  "copies."),
+    # "v. 2.0." before it ends two sentences; the address has the version.
+    ("mpl-grant", "This Source Code Form is subject to the terms of the Mozilla Public License, v."),
+    ("mpl-2.0-copy", "If a copy of the MPL was not distributed with this file, You can obtain one at "
+                     "https://mozilla.org/MPL/2.0/."),
+    ("mpl-2.0-copy", "If a copy of the MPL was not distributed with this file, You can obtain one at "
+                     "http://mozilla.org/MPL/2.0/."),
+    ("boost-1.0-notice", "Distributed under the Boost Software License, Version 1.0."),
+    ("unlicense-grant", "This is free and unencumbered software released into the public domain."),
+    ("zlib-origin", "The origin of this software must not be misrepresented;"),
+    ("zlib-altered", "Altered source versions must be plainly marked as such, and must not be misrepresented as being the "
+                     "original software."),
     ("cc-by-4.0-notice", "Licensed under CC BY 4.0."),
     ("cc-by-sa-4.0-notice", "Licensed under CC BY-SA 4.0."),
     ("cc-by-nc-4.0-notice", "Licensed under CC BY-NC 4.0."),
@@ -61,6 +85,10 @@ RULES = [
     ("Apache-2.0", ["apache-2.0-notice"]), ("Apache-2.0", ["apache-2.0-grant", "apache-2.0-use"]),
     ("GPL-3.0-only", ["gpl-3.0-notice"]), ("GPL-2.0-only", ["gpl-2.0-notice"]),
     ("BSD-2-Clause", ["bsd-grant", "bsd-source", "bsd-binary"]),
+    ("BSD-3-Clause", ["bsd-grant", "bsd-source", "bsd-binary", "bsd-names"]),
+    ("BSD-4-Clause", ["bsd-grant", "bsd-source", "bsd-binary", "bsd-advertising", "bsd-names"]),
+    ("ISC", ["isc-grant"]), ("MPL-2.0", ["mpl-grant", "mpl-2.0-copy"]), ("BSL-1.0", ["boost-1.0-notice"]),
+    ("Unlicense", ["unlicense-grant"]), ("Zlib", ["zlib-origin", "zlib-altered"]),
     ("CC-BY-4.0", ["cc-by-4.0-notice"]), ("CC-BY-SA-4.0", ["cc-by-sa-4.0-notice"]),
     ("CC-BY-NC-4.0", ["cc-by-nc-4.0-notice"]),
 ]
@@ -79,13 +107,15 @@ def _add_gnu(name: str, title: str, version: str) -> None:
                       (f"{name}-{kind}", [f"{family}-terms", f"version-{version}-{kind}"])])
 
 
-for gnu in [("GPL-2.0", "General", "2"), ("GPL-3.0", "General", "3")]:
+for gnu in [("GPL-2.0", "General", "2"), ("GPL-3.0", "General", "3"), ("LGPL-2.0", "Library General", "2"),
+            ("LGPL-2.1", "Lesser General", "2.1"), ("LGPL-3.0", "Lesser General", "3"), ("AGPL-3.0", "Affero General", "3")]:
     _add_gnu(*gnu)
 
 
 def _normal(text: Column) -> Column:
-    """Lower-case words, each after one space."""
-    return F.regexp_replace(F.concat(F.lit(" "), F.lower(text)), "[^a-z0-9]+", " ")
+    """Lower-case words, each after one space. Holders' names before the no-endorsement clause are left out."""
+    words = F.regexp_replace(F.concat(F.lit(" "), F.lower(text)), "[^a-z0-9]+", " ")
+    return F.regexp_replace(words, "^.* be used to endorse or promote ", " be used to endorse or promote ")
 
 
 def _with_lines(part: Column) -> Column:
@@ -118,12 +148,16 @@ def find_licenses(docs: DataFrame, id_column: str = "doc_id", text_column: str =
              .join(F.broadcast(known), "normal")
              .groupBy("doc").agg(F.sort_array(F.collect_list(F.struct("at", "name"))).alias("found"))
              .select("doc", F.col("found.name").alias("sentences")))
-    chain = F.concat(F.lit("|"), F.array_join("sentences", "|"), F.lit("|"))
-    table = F.array(*[F.struct(F.lit(name).alias("name"), F.lit("|" + "|".join(ids) + "|").alias("chain"))
-                      for name, ids in rules])
-    matched = F.filter(table, lambda rule: F.contains(chain, rule["chain"]))
+    table = F.array(*[F.struct(F.lit(name).alias("name"), F.lit(f"<{'><'.join(ids)}>").alias("chain"))
+                      for name, ids in sorted(rules, key=lambda rule: -len(rule[1]))])
+    start = F.struct(F.concat(F.lit("<"), F.array_join("sentences", "><"), F.lit(">")).alias("rest"),
+                     F.array().cast("array<string>").alias("names"))
+    matched = F.aggregate(table, start, lambda state, rule: F.struct(
+        F.replace(state["rest"], rule["chain"], F.lit("<>")).alias("rest"),
+        F.when(F.contains(state["rest"], rule["chain"]), F.array_append(state["names"], rule["name"]))
+        .otherwise(state["names"]).alias("names")))
     return found.select(F.col("doc").alias(id_column), "sentences",
-                        F.array_sort(F.array_distinct(F.transform(matched, lambda rule: rule["name"]))).alias("licenses"))
+                        F.array_sort(F.array_distinct(matched["names"])).alias("licenses"))
 
 
 def document_licenses(spark: SparkSession, base: str) -> DataFrame:

@@ -138,7 +138,9 @@ def test_every_license_rule_finds_its_notice(spark):
            "Public License as published by the Free Software Foundation{2} {3}\n\nThis {0} is distributed in the hope that it will be "
            "useful, but WITHOUT ANY WARRANTY; without even the implied warranty of MERCHANTABILITY.")
     notices = [(f"{name}-{kind}", gnu.format("library" if name[0] == "L" else "program", title, mark, which.format(version), start))
-               for name, title, version in [("GPL-2.0", "General", "2"), ("GPL-3.0", "General", "3")]
+               for name, title, version in [("GPL-2.0", "General", "2"), ("GPL-3.0", "General", "3"), ("LGPL-2.0", "Library General", "2"),
+                                            ("LGPL-2.1", "Lesser General", "2.1"), ("LGPL-3.0", "Lesser General", "3"),
+                                            ("AGPL-3.0", "Affero General", "3")]
                for kind, which in [("or-later", "either version {} of the License, or (at your option) any later version."),
                                    ("only", "version {} of the License.")]
                for mark, start in [(",", ":"), (";", ";")]]
@@ -147,9 +149,14 @@ def test_every_license_rule_finds_its_notice(spark):
            "this list of conditions and the following disclaimer.\n\n2. Redistributions in binary form must reproduce the above copyright "
            "notice, this list of conditions and the following disclaimer in the documentation and/or other materials provided with the "
            "distribution.\n\n")
+    names = ("Neither the name of {} nor the names of its contributors may be used to endorse or promote products derived from this "
+             "software without specific prior written permission.\n\n")
     end = "THIS SOFTWARE IS PROVIDED \"AS IS\"."
     notices += [
-        ("BSD-2-Clause", bsd + end),
+        ("BSD-2-Clause", bsd + end), ("BSD-3-Clause", bsd + "3. " + names.format("the copyright holder") + end),
+        ("BSD-3-Clause", (bsd + "3. " + names.format("Holder Inc.") + end + "\n\n") * 2),
+        ("BSD-4-Clause", bsd + "3. All advertising materials mentioning features or use of this software must display the following "
+         "acknowledgement: This product includes software developed by A Holder.\n\n4. " + names.format("A Holder") + end),
         ("MIT", "MIT License\n\nCopyright (c) 2020 A Holder\n\nPermission is hereby granted, free of charge, to any person obtaining a copy "
          "of this software and associated documentation files (the \"Software\"), to deal in the Software without restriction, including "
          "without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, "
@@ -157,6 +164,14 @@ def test_every_license_rule_finds_its_notice(spark):
          "notice and this permission notice shall be included in all copies or substantial portions of the Software."),
         ("Apache-2.0", "Copyright 2020 A Holder\n\nLicensed under the Apache License, Version 2.0 (the \"License\"); you may not use this "
          "file except in compliance with the License. You may obtain a copy of the License at"),
+        ("ISC", "Copyright (c) 2020 A Holder\n\nPermission to use, copy, modify, and/or distribute this software for any purpose with or "
+         "without fee is hereby granted, provided that the above copyright notice and this permission notice appear in all copies."),
+        ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was not "
+         "distributed with this file, You can obtain one at https://mozilla.org/MPL/2.0/."),
+        ("Zlib", "1. The origin of this software must not be misrepresented; you must not claim that you wrote the original software.\n"
+         "2. Altered source versions must be plainly marked as such, and must not be misrepresented as being the original software."),
+        ("Unlicense", "This is free and unencumbered software released into the public domain."),
+        ("BSL-1.0", "Distributed under the Boost Software License, Version 1.0. (See accompanying file LICENSE_1_0.txt)"),
         ("MIT", "Released under the MIT License."), ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
         ("GPL-3.0-only", "Licensed under the GNU General Public License, version 3."),
         ("GPL-2.0-only", "This work is licensed under the GNU General Public License, version 2."),
@@ -164,8 +179,9 @@ def test_every_license_rule_finds_its_notice(spark):
     # As in the comment at the top of a source file.
     rows = [(i, "\n".join(" * " + line for part in text.split("\n") for line in textwrap.wrap(part, 72) or [""]))
             for i, (_, text) in enumerate(notices)]
+    rows.append((len(rows), bsd + names.format("A Holder") + end + "\n\n" + bsd + end))
     found = find_licenses(spark.createDataFrame(rows, "doc_id long, text string")).orderBy("doc_id").collect()
-    assert [r["licenses"] for r in found] == [[name] for name, _ in notices]
+    assert [r["licenses"] for r in found] == [[name] for name, _ in notices] + [["BSD-2-Clause", "BSD-3-Clause"]]
     chains = ["|".join(["", *r["sentences"], ""]) for r in found]
     assert [ids for _, ids in RULES if not any("|".join(["", *ids, ""]) in chain for chain in chains)] == []
 

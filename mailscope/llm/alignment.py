@@ -7,19 +7,22 @@ give all overlaps. Tokens that end at the same byte are linked and close a group
 
 from __future__ import annotations
 
+import json
 import os
 from collections.abc import Callable, Iterator
 from functools import lru_cache
-from itertools import pairwise
+from itertools import chain, pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import sentencepiece
-import tokenizers
+import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from mailscope.llm.byte_pairs import SPLIT_PATTERN
 from mailscope.session import job_folder
 from mailscope.sources.tables import read_table
 
@@ -36,33 +39,44 @@ def byte_letters() -> dict[str, int]:
     return {chr(b): b for b in printable} | {chr(256 + i): b for i, b in enumerate(others)}
 
 
+class _Encoder(NamedTuple):
+    """``encode`` gives the ids of a text after a space; ``table`` has the bytes of each id."""
+
+    encode: Callable[[list[str]], list[list[int]]]
+    table: list[bytes]
+
+
 @lru_cache(maxsize=2)
-def _byte_level(definition: str) -> tuple[Callable, list[bytes]]:
-    """Encoder of a byte-level tokenizer, and the bytes of each id."""
-    tokenizer = tokenizers.Tokenizer.from_str(definition)
-    tokenizer.encode_special_tokens = True
+def _byte_level(definition: str) -> _Encoder:
+    """Encoder of a byte-level tokenizer whose ids follow the order of its merges."""
+    model = json.loads(definition)["model"]
+    merged = [model["vocab"]["".join(pair.split(" ") if isinstance(pair, str) else pair)] for pair in model["merges"]]
+    if merged != sorted(merged):
+        raise ValueError("the ids of the tokenizer do not follow the order of its merges")
     letters = byte_letters()
-    table = [b""] * tokenizer.get_vocab_size()
-    for token, i in tokenizer.get_vocab().items():
-        table[i] = bytes(letters[c] for c in token) if all(c in letters for c in token) else token.encode()
-    return lambda texts: [x.ids for x in tokenizer.encode_batch_fast(texts, add_special_tokens=False)], table
+    ranks = {bytes(letters[c] for c in token): i for token, i in model["vocab"].items() if all(c in letters for c in token)}
+    tokenizer = tiktoken.Encoding("byte level", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    table = [b""] * (max(ranks.values()) + 1)
+    for piece, i in ranks.items():
+        table[i] = piece
+    return _Encoder(lambda texts: [tokenizer.encode_ordinary(" " + text) for text in texts], table)
 
 
 @lru_cache(maxsize=2)
-def _pieces(definition: bytes) -> tuple[Callable, list[bytes]]:
-    """Encoder of a SentencePiece model, and the bytes of each id."""
+def _pieces(definition: bytes) -> _Encoder:
+    """Encoder of a SentencePiece model, which puts a space before each text."""
     model = sentencepiece.SentencePieceProcessor(model_proto=definition)
     table = [bytes([int(piece[3:-1], 16)]) if model.is_byte(i) else piece.replace("▁", " ").encode()
              for i, piece in enumerate(map(model.id_to_piece, range(model.get_piece_size())))]
-    return lambda texts: model.encode(texts, num_threads=1), table
+    return _Encoder(lambda texts: model.encode(texts, num_threads=1), table)
 
 
 def _tokens(ids: list[list[int]], table: list[bytes]) -> pd.DataFrame:
     """One row for each token: the text's place, the token's id, and where it begins and ends in the joined bytes of all texts."""
-    flat = np.array([i for text in ids for i in text], np.int64)
+    flat = np.fromiter(chain.from_iterable(ids), np.int64)
     ends = np.cumsum(np.array([len(piece) for piece in table])[flat])
     return pd.DataFrame({"doc": np.repeat(np.arange(len(ids)), [len(x) for x in ids]), "id": flat,
-                         "begin": np.concatenate(([0], ends[:-1]))[:len(flat)], "end": ends, "at": np.arange(len(flat))})
+                         "begin": np.concatenate(([0], ends[:-1]))[:len(flat)], "end": ends})
 
 
 def overlaps(a: pd.DataFrame, b: pd.DataFrame) -> pd.DataFrame:
@@ -77,7 +91,13 @@ def overlaps(a: pd.DataFrame, b: pd.DataFrame) -> pd.DataFrame:
     return pd.concat([begins_in_b, begins_in_a[begins_in_a["begin_a"] < begins_in_a["begin_b"]]], ignore_index=True)
 
 
-def _group_texts(a: pd.DataFrame, b: pd.DataFrame, links: pd.DataFrame, texts: int) -> list[str]:
+@lru_cache(maxsize=2)
+def _written(ids: int) -> list[str]:
+    """Each id followed by a comma, a bar and a semicolon."""
+    return [f"{i}{sign}" for i in range(ids) for sign in ",|;"]
+
+
+def _group_texts(a: pd.DataFrame, b: pd.DataFrame, links: pd.DataFrame, texts: int, written: list[str]) -> list[str]:
     """Each text's groups: ids of one side joined by commas, ``|``, those of the other side; groups are joined by ``;``."""
     cuts = np.sort(links["end_a"].to_numpy())
     rows = np.concatenate([2 * np.searchsorted(cuts, a["end"]), 2 * np.searchsorted(cuts, b["end"]) + 1])
@@ -86,19 +106,17 @@ def _group_texts(a: pd.DataFrame, b: pd.DataFrame, links: pd.DataFrame, texts: i
     docs, names = np.concatenate([a["doc"], b["doc"]])[order], np.concatenate([a["id"], b["id"]])[order]
     last = np.append(side[1:] != side[:-1], True)[:len(side)]
     # What follows an id: a comma inside a side, else a bar or a semicolon.
-    signs = np.where(last, 1 + side % 2, 0)
-    joined = [f"{name}{',|;'[sign]}" for name, sign in zip(names.tolist(), signs.tolist())]
+    joined = [written[i] for i in (3 * names + np.where(last, 1 + side % 2, 0)).tolist()]
     bounds = np.searchsorted(docs, np.arange(texts + 1)).tolist()
     return ["".join(joined[at:to])[:-1] for at, to in pairwise(bounds)]
 
 
-def _aligned(texts: list[str | None], first: tuple[Callable, list[bytes]], second: tuple[Callable, list[bytes]]) -> dict[str, pa.Array]:
-    sides = []
-    for (encode, table), given in ((first, [" " + (t or "") for t in texts]), (second, [t or "" for t in texts])):
-        ids = encode(given)
-        sides.append([ids, [b"".join([table[i] for i in x]) for x in ids], table])
-    same = [bool(t) and x == y == b" " + t.encode() for t, x, y in zip(texts, sides[0][1], sides[1][1])]
-    a, b = (_tokens([x if ok else [] for x, ok in zip(ids, same)], table) for ids, _, table in sides)
+def _aligned(texts: list[str | None], sides: list[_Encoder]) -> dict[str, pa.Array]:
+    given = [text or "" for text in texts]
+    ids = [side.encode(given) for side in sides]
+    joined = [[b"".join(map(side.table.__getitem__, x)) for x in found] for side, found in zip(sides, ids)]
+    same = [text != "" and x == y == b" " + text.encode() for text, x, y in zip(given, *joined)]
+    a, b = (_tokens([x if ok else [] for x, ok in zip(found, same)], side.table) for side, found in zip(sides, ids))
     links = overlaps(a, b)
     links = links[links["end_a"] == links["end_b"]]
     places = np.arange(len(texts) + 1)
@@ -109,14 +127,13 @@ def _aligned(texts: list[str | None], first: tuple[Callable, list[bytes]], secon
     return {**{name: pa.array(np.bincount(side["doc"], minlength=len(texts)), pa.int64()) for name, side in (("n_a", a), ("n_b", b))},
             # Tokens hold at least one byte, so each common end is the end of one group.
             "n_groups": pa.array(np.bincount(links.drop_duplicates("end_a")["doc_a"].astype(int), minlength=len(texts)), pa.int64()),
-            "groups": pa.array(_group_texts(a, b, links, len(texts)), pa.string()),
+            "groups": pa.array(_group_texts(a, b, links, len(texts), _written(max(len(side.table) for side in sides))), pa.string()),
             "links": pa.ListArray.from_arrays(pa.array(np.searchsorted(doc, places), pa.int32()), pairs)}
 
 
 def _aligner(byte_level: str, pieces: bytes) -> Callable:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task on each core already
-        first, second = _byte_level(byte_level), _pieces(pieces)
+        sides = [_byte_level(byte_level), _pieces(pieces)]
         for batch in batches:
             sizes = np.cumsum(batch.column("text").fill_null("").to_pandas().str.len().to_numpy(int))
             at = 0
@@ -124,7 +141,7 @@ def _aligner(byte_level: str, pieces: bytes) -> Callable:
                 before = sizes[at - 1] if at else 0
                 to = max(at + 1, int(np.searchsorted(sizes, before + BATCH_CHARS, "right")))
                 some = batch.slice(at, to - at)
-                found = _aligned(some.column("text").to_pylist(), first, second)
+                found = _aligned(some.column("text").to_pylist(), sides)
                 yield pa.RecordBatch.from_pydict({"doc": some.column("doc"), **found})
                 at = to
 

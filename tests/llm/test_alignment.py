@@ -67,9 +67,9 @@ def test_overlaps_are_all_pairs_that_share_a_byte():
     a = alignment._tokens([[0, 1, 2], [1]], [b"ab", b"c", b"defg"])
     b = alignment._tokens([[0, 1, 1, 2], [0]], [b"a", b"bc", b"de"])
     pairs = alignment.overlaps(a, b)
-    rows = [(x.at, y.at) for x in a.itertuples(index=False) for y in b.itertuples(index=False)
+    rows = [(x.begin, y.begin) for x in a.itertuples(index=False) for y in b.itertuples(index=False)
             if x.doc == y.doc and x.begin < y.end and y.begin < x.end]
-    assert sorted(zip(pairs["at_a"], pairs["at_b"])) == sorted(rows)
+    assert sorted(zip(pairs["begin_a"], pairs["begin_b"])) == sorted(rows)
 
 
 def test_empty_table(spark, files):

@@ -5,7 +5,7 @@ from __future__ import annotations
 import calendar
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from mailscope.functions.text import address_of, strip_space
@@ -124,8 +124,8 @@ def access_export(index: DataFrame, requests: DataFrame) -> DataFrame:
                     "message_id", "date", "subject", "prediction"))
 
 
-def request_outcomes(requests: DataFrame) -> DataFrame:
-    """What happens to a field whose address is first met by each applicable request.
+def resolved_requests(requests: DataFrame) -> DataFrame:
+    """What becomes of a field whose address meets each erasure or correction request first.
 
     Requests apply in (received_at, request_id) order. A ``correct`` request
     sets the field to its replacement, whose address may be met by a later
@@ -133,20 +133,22 @@ def request_outcomes(requests: DataFrame) -> DataFrame:
     its outcome is resolved by pointer doubling (log2 of the longest chain
     joins), never request by request.
 
-    Returns ``address, outcome ('erase' or 'correct'), value`` for the first
-    request of each address.
+    Returns ``request_id, o`` (its place in the order)``, address, outcome``
+    ('erase' or 'correct') and ``value``, the final content of the field.
     """
     shared_root(requests.sparkSession)
     r = (normalized_requests(requests)
          .where(F.col("kind").isin("erase", "correct") & F.col("address").isNotNull())
          .select("request_id", "address", "kind", "replacement",
                  F.struct("received_at", "request_id").alias("o")))
-    targets = r.where(F.col("kind") == "correct").select(
-        "request_id", "o", address_of("replacement").alias("t"))
-    later = r.select(F.col("address").alias("t"), F.col("o").alias("o2"), F.col("request_id").alias("nxt"))
-    nxt = (targets.join(later, "t").where(F.col("o2") > F.col("o"))
-           .groupBy("request_id").agg(F.min(F.struct("o2", "nxt")).alias("m"))
-           .select("request_id", F.col("m.nxt").alias("nxt")))
+    # The next request for an address, seen from each correction that leads to it: requests and
+    # corrections share one order, so no correction is paired with all later requests.
+    met = r.select("address", "o", F.lit(0).alias("asks"), F.col("request_id").alias("found"), F.lit(None).cast("long").alias("request_id"))
+    asking = r.where(F.col("kind") == "correct").select(
+        address_of("replacement").alias("address"), "o", F.lit(1).alias("asks"), F.lit(None).cast("long").alias("found"), "request_id")
+    later = Window.partitionBy("address").orderBy("o", "asks").rowsBetween(1, Window.unboundedFollowing)
+    nxt = (met.unionByName(asking).withColumn("nxt", F.first("found", ignorenulls=True).over(later))
+           .where("request_id is not null").select("request_id", "nxt"))
     # state: (request, pointer to a later request or null, resolved outcome if the chain ends here)
     state = (r.join(nxt, "request_id", "left")
              .select("request_id",
@@ -165,9 +167,13 @@ def request_outcomes(requests: DataFrame) -> DataFrame:
                          F.coalesce("outcome", "o2").alias("outcome"),
                          F.when(F.col("outcome").isNotNull(), F.col("value")).otherwise(F.col("v2")).alias("value")))
         state = cut_lineage(state)
-    first = (r.groupBy("address").agg(F.min(F.struct("o", "request_id")).alias("m"))
-             .select("address", F.col("m.request_id").alias("request_id")))
-    return first.join(state, "request_id").select("address", "outcome", "value")
+    return r.select("request_id", "o", "address").join(state, "request_id").select("request_id", "o", "address", "outcome", "value")
+
+
+def request_outcomes(requests: DataFrame) -> DataFrame:
+    """``address, outcome, value`` for the first request of each address (see ``resolved_requests``)."""
+    first = resolved_requests(requests).groupBy("address").agg(F.min_by(F.struct("outcome", "value"), "o").alias("m"))
+    return first.select("address", "m.outcome", "m.value")
 
 
 def apply_subject_requests(index: DataFrame, requests: DataFrame) -> DataFrame:

@@ -79,3 +79,8 @@ MAILBOX_LISTING = T.StructType([
     T.StructField("polled_at", T.TimestampType()),
     T.StructField("messages", T.ArrayType(T.StructType([T.StructField("id", T.StringType())]))),
 ])
+
+HTTP_OBSERVATION = T.StructType([
+    T.StructField("url", T.StringType()), T.StructField("observed_at", T.TimestampType()),
+    T.StructField("status", T.IntegerType()), T.StructField("location", T.StringType()), T.StructField("error", T.StringType()),
+])

@@ -19,6 +19,8 @@ CASES = [
     ("stream_dedup", streams.stream_dedup, streams.STREAM_DEDUP_SQL),
     ("email_index_sink", streams.email_index_sink, streams.EMAIL_INDEX_SINK_SQL),
     ("live_index_privacy", streams.live_index_privacy, streams.LIVE_INDEX_PRIVACY_SQL),
+    ("stream_link_answers", streams.stream_link_answers, streams.STREAM_LINK_ANSWERS_SQL),
+    ("mailbox_stays", streams.mailbox_stays, streams.MAILBOX_STAYS_SQL),
     ("stream_threat_trend", streams.stream_threat_trend, streams.STREAM_THREAT_TREND_SQL),
     ("url_redirect_chain", links.url_redirect_chain, links.URL_REDIRECT_CHAIN_SQL),
     ("redirect_destinations", links.redirect_destinations, links.REDIRECT_DESTINATIONS_SQL),

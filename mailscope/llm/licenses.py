@@ -118,9 +118,19 @@ def _normal(text: Column) -> Column:
     return F.regexp_replace(words, "^.* be used to endorse or promote ", " be used to endorse or promote ")
 
 
-def _with_lines(part: Column) -> Column:
-    """The part and, if it spans lines, each of them."""
-    return F.when(F.contains(part, F.lit("\n")), F.concat(F.array(part), F.split(part, "\n"))).otherwise(F.array(part))
+def _readings(sentence: Column) -> Column:
+    """Normal forms of a sentence as a whole, by paragraph and by line, as titles have no full stop.
+
+    A form that only repeats one of its own parts, say after an empty comment line, is left out.
+    """
+    def normal(text: Column) -> Column:
+        return F.trim(_normal(text))
+
+    def with_parts(whole: Column, parts: Column) -> Column:
+        return F.when(F.array_contains(parts, whole), parts).otherwise(F.concat(F.array(whole), parts))
+
+    paragraphs = F.transform(F.split(sentence, BLANK_LINE), lambda p: with_parts(normal(p), F.transform(F.split(p, "\n"), normal)))
+    return F.when(F.contains(sentence, F.lit("\n")), with_parts(normal(sentence), F.flatten(paragraphs))).otherwise(F.array(normal(sentence)))
 
 
 def find_licenses(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
@@ -139,12 +149,8 @@ def find_licenses(docs: DataFrame, id_column: str = "doc_id", text_column: str =
     spark = docs.sparkSession
     known = (spark.createDataFrame(sentences, "name string, wording string")
              .select("name", F.trim(_normal(F.col("wording"))).alias("normal")).distinct())
-    # A sentence that spans lines is also tried by paragraph, as titles have no full stop, and line by line.
-    parts = F.flatten(F.transform(F.split(F.col(text_column), SENTENCE_END), lambda s: F.when(
-        F.rlike(s, F.lit(BLANK_LINE)), F.concat(F.array(s), F.flatten(F.transform(F.split(s, BLANK_LINE), _with_lines))))
-        .otherwise(_with_lines(s))))
-    found = (docs.select(F.col(id_column).alias("doc"), F.posexplode(parts).alias("at", "part"))
-             .select("doc", "at", F.trim(_normal(F.col("part"))).alias("normal"))
+    parts = F.flatten(F.transform(F.split(F.col(text_column), SENTENCE_END), _readings))
+    found = (docs.select(F.col(id_column).alias("doc"), F.posexplode(parts).alias("at", "normal"))
              .join(F.broadcast(known), "normal")
              .groupBy("doc").agg(F.sort_array(F.collect_list(F.struct("at", "name"))).alias("found"))
              .select("doc", F.col("found.name").alias("sentences")))

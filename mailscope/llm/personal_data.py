@@ -91,7 +91,7 @@ def _emails(text: str) -> Iterator[tuple[int, int]]:
 def pattern_spans(text: str) -> list[tuple[int, int, int]]:
     """Well-formed personal data as (index in ``KINDS``, begin, end), by kind and position."""
     found = [(0, *span) for span in _emails(text)]
-    found += [(1, *m.span()) for m in _IP.finditer(text) if all(len(p.lstrip("0")) < 4 and int(p) < 256 for p in m[0].split("."))]
+    found += [(1, *m.span()) for m in _IP.finditer(text) if all(len(p) < 4 and int(p or 0) < 256 for p in (part.lstrip("0") for part in m[0].split(".")))]
     digits = {m.span(): re.sub("[^0-9]", "", m[0]) for m in _CARD.finditer(text)}
     found += [(2, *span) for span, d in digits.items() if 16 <= len(d) <= 19 and _luhn(d)]
     found += [(3, *m.span()) for m in _PHONE.finditer(text) if 8 <= sum(c.isdigit() for c in m[0]) <= 15]

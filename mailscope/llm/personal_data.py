@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Callable, Iterator
+from itertools import groupby
 from typing import NamedTuple
 
 import numpy as np
@@ -49,6 +50,10 @@ Page 7 of 350 and chapter 3 end here
 The score was 3-2 and then 21-19 overall
 Between 1990-1995 and 2001-2004 it grew
 Call 911 or 112 in an emergency
+Order 555-0142 was sent
+Invoice 555-0190 is due
+Part 212-555-0117 fits the pump
+Ticket (212) 555-0104 is closed
 Section 4.2 and table 15 list 1000000 rows
 It costs $45 or 38% of the 120 budget
 On 05/03/2024 we shipped 24 boxes
@@ -106,45 +111,55 @@ class Field(NamedTuple):
     transition: np.ndarray
 
 
+class Run(NamedTuple):
+    """Shapes of neighbouring words with a digit or at sign, and the plain words beside them."""
+
+    shapes: list[str]
+    beside: list[str]
+
+
 def _shape(word: str) -> str:
     """The word with runs of digits as their length, runs of letters as a letter, and marks as they are."""
-    word = word[:64].strip(".,;:!?\"'")
+    word = word.strip(".,;:!?\"'")
     return re.sub(r"[0-9]+|[^\W\d_]+", lambda m: str(min(len(m[0]), 9)) if m[0][0].isdigit() else "a", word)
 
 
-def _describe(shapes: list[str]) -> list[list[str]]:
-    """Features of each word: its shape, its marks, and the shapes beside it."""
-    around = ["", *shapes, ""]
+def _beside(before: list[str], after: list[str]) -> list[str]:
+    """Features of up to two plain words before a run and one after it."""
+    return [f"{side} {word.strip('.,;:!?').lower()}" for side, found in (("left", before[-2:]), ("right", after[:1])) for word in found]
+
+
+def _describe(run: Run) -> list[list[str]]:
+    """Features of each word: its shape, its marks, the shapes beside it, and the words beside the run."""
+    around = ["", *run.shapes, ""]
     return [["shape " + s, "marks " + re.sub(r"[0-9a]+", "x", s), "before " + around[i], "after " + around[i + 2],
-             "all"] for i, s in enumerate(shapes)]
+             "all", *run.beside] for i, s in enumerate(run.shapes)]
 
 
 def _candidate(word: str) -> bool:
     return any(c in "0123456789@" for c in word)
 
 
-def _runs_of_examples() -> tuple[list[list[str]], list[list[int]]]:
-    """Runs of neighbouring words with a digit or at sign in the labelled table, and their tags."""
-    shapes, tags = [], []
+def _runs_of_examples() -> tuple[list[Run], list[list[int]]]:
+    """Runs of the labelled table, and the tags of their words."""
+    runs, tags = [], []
     for line in LABELLED:
-        last = False
+        tagged = []
         for part in re.findall(r"\[\w+ [^\]]+\]|\S+", line):
             kind, _, rest = part[1:-1].partition(" ") if part[0] == "[" else ("other", "", part)
-            for word in rest.split():
-                if _candidate(word):
-                    if not last:
-                        shapes.append([])
-                        tags.append([])
-                    shapes[-1].append(_shape(word))
-                    tags[-1].append(TAGS.index(kind))
-                last = _candidate(word)
-    return shapes, tags
+            tagged += [(word, TAGS.index(kind)) for word in rest.split()]
+        parts = [(picked, list(part)) for picked, part in groupby(tagged, lambda x: _candidate(x[0]))]
+        for before, (picked, part), after in zip([(0, []), *parts], parts, [*parts[1:], (0, [])]):
+            if picked:
+                runs.append(Run([_shape(w) for w, _ in part], _beside([w for w, _ in before[1]], [w for w, _ in after[1]])))
+                tags.append([tag for _, tag in part])
+    return runs, tags
 
 
 def train_field(rounds: int = 300, rate: float = 0.3, decay: float = 0.02) -> Field:
     """Fit the field to the labelled table by gradient steps on its likelihood."""
-    shapes, tags = _runs_of_examples()
-    described = [_describe(s) for s in shapes]
+    runs, tags = _runs_of_examples()
+    described = [_describe(run) for run in runs]
     features = {f: i for i, f in enumerate(sorted({f for run in described for word in run for f in word}))}
     emission, transition = np.zeros((len(features), len(TAGS))), np.zeros((len(TAGS), len(TAGS)))
     seen = [np.full(x.shape, 1e-3) for x in (emission, transition)]
@@ -174,20 +189,21 @@ def train_field(rounds: int = 300, rate: float = 0.3, decay: float = 0.02) -> Fi
     return Field(features, emission, transition)
 
 
-def decode(field: Field, runs: list[list[str]]) -> list[np.ndarray]:
-    """The likeliest tags of each run of word shapes (Viterbi), for runs of like length at once."""
+def decode(field: Field, runs: list[Run]) -> list[np.ndarray]:
+    """The likeliest tags of each run's words (Viterbi), for runs of like length at once."""
     out: list[np.ndarray] = [np.zeros(0, int)] * len(runs)
-    order = sorted(range(len(runs)), key=lambda i: len(runs[i]))
+    sizes = [len(run.shapes) for run in runs]
+    order = sorted(range(len(runs)), key=sizes.__getitem__)
     while order:
-        longest = len(runs[order[-1]])
-        part = [i for i in order[-max(1, 100_000 // max(1, longest)):] if len(runs[i]) * 2 >= longest]
+        longest = sizes[order[-1]]
+        part = [i for i in order[-max(1, 100_000 // max(1, longest)):] if sizes[i] * 2 >= longest]
         del order[len(order) - len(part):]
         local = np.zeros((len(part), longest, len(TAGS)))
         for row, i in enumerate(part):
             for at, names in enumerate(_describe(runs[i])):
                 local[row, at] = sum(field.emission[field.features[f]] for f in names if f in field.features)
         best, back = local[:, 0], []
-        length = np.array([len(runs[i]) for i in part])
+        length = np.array([sizes[i] for i in part])
         for at in range(1, longest):
             ways = best[:, :, None] + field.transition
             back.append(ways.argmax(axis=1))
@@ -204,28 +220,44 @@ def decode(field: Field, runs: list[list[str]]) -> list[np.ndarray]:
     return out
 
 
-def _word_runs(chunk: Chunk) -> Iterator[tuple[int, list[tuple[int, int]]]]:
-    """Runs of neighbouring words with a digit or at sign: the text's number and the words' character positions."""
+class Place(NamedTuple):
+    """A run of words with a digit or at sign: its text, its words' positions, and from where to where the words beside it reach."""
+
+    text: int
+    words: list[tuple[int, int]]
+    begin: int
+    end: int
+
+
+def _word_runs(chunk: Chunk) -> Iterator[Place]:
     found = words(chunk)
     sums = np.concatenate(([0], np.cumsum(_DIGIT_OR_AT[chunk.data])))
-    picked = np.flatnonzero(sums[found.ends] > sums[found.starts])
+    marked = sums[found.ends] > sums[found.starts]
+    picked = np.flatnonzero(marked)
     if not len(picked):
         return
     place = np.concatenate(([0], np.cumsum(_FIRST_BYTE[chunk.data])))
     text = np.searchsorted(found.bounds, picked, "right") - 1
-    begins = place[found.starts[picked]] - place[chunk.texts[text]]
-    ends = place[found.ends[picked]] - place[chunk.texts[text]]
     cuts = np.flatnonzero((np.diff(picked) > 1) | (np.diff(text) > 0)) + 1
     for part in np.split(np.arange(len(picked)), cuts):
-        yield int(text[part[0]]), list(zip(begins[part].tolist(), ends[part].tolist()))
-
-
-def _added(field: Field, texts: dict[int, str], runs: list[tuple[int, list[tuple[int, int]]]],
+        i, first, last = text[part[0]], picked[part[0]], picked[part[-1]]
+        low, high = first, last
+        while low > max(found.bounds[i], first - 2) and not marked[low - 1]:
+            low -= 1
+        if last + 1 < found.bounds[i + 1]:
+            high += 1
+        begins, ends = (place[x] - place[chunk.texts[i]] for x in (found.starts[low:high + 1], found.ends[low:high + 1]))
+        inside = slice(first - low, last - low + 1)
+        yield Place(int(i), list(zip(begins[inside].tolist(), ends[inside].tolist())), int(begins[0]), int(ends[-1]))
+
+
+def _added(field: Field, texts: dict[int, str], runs: list[Place],
            base: dict[int, list[tuple[int, int, int]]]) -> dict[int, list[tuple[int, int, int]]]:
     """Spans that the field finds where no pattern matched."""
     out: dict[int, list[tuple[int, int, int]]] = {}
-    tags = decode(field, [[_shape(texts[i][a:b]) for a, b in run] for i, run in runs])
-    for (i, run), found in zip(runs, tags):
+    tags = decode(field, [Run([_shape(texts[i][a:b]) for a, b in run],
+                              _beside(texts[i][begin:run[0][0]].split(), texts[i][run[-1][1]:end].split())) for i, run, begin, end in runs])
+    for (i, run, *_), found in zip(runs, tags):
         edges = np.flatnonzero(np.diff(found)) + 1
         for part in np.split(np.arange(len(run)), edges):
             begin, end = run[part[0]][0], run[part[-1]][1]
@@ -250,7 +282,7 @@ def _finder(field: Field) -> Callable:
                 n = len(chunk.texts) - 1
                 runs = list(_word_runs(chunk))
                 texts = {i: chunk.data[chunk.texts[i]:chunk.texts[i + 1]].tobytes().decode("utf-8", "replace")
-                         for i in {i for i, _ in runs}}
+                         for i in {run.text for run in runs}}
                 base = {i: pattern_spans(text) for i, text in texts.items()}
                 more = _added(field, texts, runs, base)
                 kinds = np.zeros((len(KINDS), n), np.int64)

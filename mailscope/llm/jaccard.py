@@ -5,10 +5,11 @@ one that lies far from it. That only separates texts that have something in
 common: unrelated texts are all at a distance of about 1 from every pivot. The
 join therefore runs in two steps.
 
-1. *Families.* The n-gram universe is cut into as many hash ranges as two linked
-   sets can differ in n-grams, plus one. Linked sets then agree exactly in at least
-   one range, so texts that share no range are never compared. Texts connected by
-   equal ranges form a family.
+1. *Families.* The n-gram universe is cut into more hash ranges than two linked
+   sets can differ in n-grams. Linked sets then agree exactly in at least one range
+   that is not empty, so texts that share no range are never compared. Pairs that share
+   one are held against their parity sketches, which rule out most chance agreements
+   but never a link. Texts connected by what is left form a family.
 2. *Regions.* A family too large for one task is divided by pivots: each text goes
    to its nearest pivot and to every other pivot within the triangle-inequality
    window, so both ends of a link always meet at home. Regions are divided again
@@ -37,7 +38,8 @@ REGION_SIZE = 4_000_000
 BROADCAST_ROWS = 1_000_000
 PIVOTS = 8
 SPLITS = 4
-RESEEDS = 3
+# Sets with one range in common up to which all their pairs are looked at. Beyond that, all of them join one family.
+PAIRED = 200
 
 
 def _small(df: DataFrame) -> DataFrame:
@@ -53,25 +55,42 @@ def _classes(percent: int) -> np.ndarray:
     return np.array(starts)
 
 
-def _marks(grams: np.ndarray, starts: np.ndarray, percent: int, seed: int) -> np.ndarray:
-    """One hash for each range of a sorted set; linked sets have at least one in common."""
+def _marks(grams: np.ndarray, starts: np.ndarray, percent: int) -> np.ndarray:
+    """One hash for each range of a sorted set; linked sets have at least one in common.
+
+    Empty ranges say little and are left out if more ranges hold n-grams than linked sets
+    can differ in: one of these then agrees. Sets that are both short of that keep all ranges.
+    """
     size, out = len(grams), []
     own = int(np.searchsorted(starts, size, "right")) - 1
     for kind in (own, own + 1)[:1 + (size * 100 // percent >= starts[own + 1])]:
-        ranges = (100 - percent) * 2 * (int(starts[kind + 1]) - 1) // (100 + percent) + 1
-        salt = mix(np.array([kind * 1000 + seed], np.uint64))
+        differ = (100 - percent) * 2 * (int(starts[kind + 1]) - 1) // (100 + percent)
+        ranges = (differ + 1) * 6 // 5 + 1
+        salt = mix(np.array([kind * 1000], np.uint64))
         marks = mix(np.arange(ranges, dtype=np.uint64) ^ salt)
-        spread = mix(grams + np.uint64(seed)) if seed else grams
-        part = ((spread >> np.uint64(32)) * np.uint64(ranges)) >> np.uint64(32)
-        if seed:
-            order = np.argsort(part, kind="stable")
-            part, spread = part[order], spread[order]
+        part = ((grams >> np.uint64(32)) * np.uint64(ranges)) >> np.uint64(32)
         first = np.flatnonzero(np.concatenate(([True], part[1:] != part[:-1])))
-        marks[part[first].astype(np.int64)] += np.add.reduceat(mix(spread ^ salt), first)
-        out.append(mix(marks))
+        filled = part[first].astype(np.int64)
+        marks[filled] += np.add.reduceat(mix(grams ^ salt), first)
+        out.append(mix(marks[filled] if len(filled) > differ else marks))
     return np.concatenate(out)
 
 
+def _sketch(grams: np.ndarray) -> bytes:
+    """One bit for each slot of a hash table, set if an odd number of n-grams fall into it. Longer sets have more slots."""
+    slots = 1 << max(6, (len(grams) - 1).bit_length())
+    return np.packbits(np.bincount((grams & np.uint64(slots - 1)).astype(np.int64), minlength=slots) & 1).tobytes()
+
+
+def _apart(a: bytes, b: bytes) -> int:
+    """A number of n-grams in which two sets differ at least, from their sketches."""
+    while len(a) != len(b):
+        a, b = sorted((a, b), key=len)
+        half = len(b) // 2
+        b = (int.from_bytes(b[:half]) ^ int.from_bytes(b[half:])).to_bytes(half)
+    return (int.from_bytes(a) ^ int.from_bytes(b)).bit_count()
+
+
 def _sets(column: pa.Array, n: int) -> Iterator[np.ndarray]:
     """The sorted set of n-gram hashes of each text."""
     for chunk in chunks(column):
@@ -89,20 +108,7 @@ def _lists(rows: list[np.ndarray]) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(offsets), pa.array(values.view(np.int64)))
 
 
-def _first_marks(marks: list[np.ndarray], salts: np.ndarray) -> tuple[list[np.ndarray], list[np.ndarray]]:
-    """Marks of each text that no earlier text of the batch has, and the earlier texts that share a mark with it."""
-    owner = np.repeat(np.arange(len(marks)), [len(x) for x in marks])
-    flat = np.concatenate([x ^ salt for x, salt in zip(marks, salts)])
-    _, first, inverse = np.unique(flat, return_index=True, return_inverse=True)
-    earlier = owner[first][inverse]
-    new = owner == earlier
-    pairs = np.unique(owner[~new] * len(marks) + earlier[~new])
-    cuts = np.arange(1, len(marks))
-    return (np.split(flat[new], np.searchsorted(owner[new], cuts)),
-            np.split(pairs % len(marks), np.searchsorted(pairs // len(marks), cuts)))
-
-
-def _printer(n: int, percent: int, seed: int, with_sets: bool) -> Callable:
+def _printer(n: int, percent: int, with_sets: bool) -> Callable:
     starts = _classes(percent)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -114,47 +120,57 @@ def _printer(n: int, percent: int, seed: int, with_sets: bool) -> Callable:
                 names = [c for c in batch.schema.names if c != "text"]
                 columns = [*[batch.column(c) for c in names], pa.array([len(x) for x in sets], pa.int64()), pa.array(digests)]
                 if with_sets:
-                    lists = [_lists(sets)]
+                    more = {"hashes": _lists(sets)}
                 else:
-                    named = batch.column("doc").is_valid().to_numpy(zero_copy_only=False)
-                    marks = [_marks(x, starts, percent, seed) if len(x) and ok else x[:0] for x, ok in zip(sets, named)]
-                    marks, earlier = _first_marks(marks, mix(batch.column("salt").to_numpy().view(np.uint64)))
-                    ends = np.cumsum([0, *map(len, earlier)]).astype(np.int32)
-                    docs = batch.column("doc").take(pa.array(np.concatenate(earlier).astype(np.int64)))
-                    lists = [_lists(marks), pa.ListArray.from_arrays(pa.array(ends), docs)]
-                yield pa.RecordBatch.from_arrays([*columns, *lists],
-                                                 [*names, "n_shingles", "digest", "hashes", "earlier"][:len(columns) + len(lists)])
+                    # Copies within a batch are marked once.
+                    named = np.flatnonzero(batch.column("doc").is_valid().to_numpy(zero_copy_only=False) & np.array([len(x) > 0 for x in sets]))
+                    first = set(named[np.unique(digests[named], return_index=True)[1]].tolist())
+                    more = {"hashes": _lists([_marks(x, starts, percent) if i in first else x[:0] for i, x in enumerate(sets)]),
+                            "sketch": pa.array([_sketch(x) if i in first else None for i, x in enumerate(sets)], pa.binary())}
+                yield pa.RecordBatch.from_arrays([*columns, *more.values()], [*names, "n_shingles", "digest", *more])
 
     return run
 
 
-def _hashed(texts: DataFrame, n: int, percent: int, seed: int = 0, with_sets: bool = False) -> DataFrame:
-    """Set size, set digest and either range marks or the whole n-gram set of each text.
-
-    A mark that several texts of a batch share is listed once, and the others name that
-    text in ``earlier``. Large groups of copies so shrink before they are shuffled.
-    Texts share marks only if their ``salt`` is the same.
-    """
+def _hashed(texts: DataFrame, n: int, percent: int, with_sets: bool = False) -> DataFrame:
+    """Set size and digest of each text, and either its whole n-gram set or its range marks and sketch."""
     kept = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in texts.schema if f.name != "text")
-    more = "" if with_sets else f", earlier array<{texts.schema['doc'].dataType.simpleString()}>"
-    return texts.mapInArrow(_printer(n, percent, seed, with_sets),
-                            f"{kept}, n_shingles long, digest long, hashes array<long>{more}")
+    more = "" if with_sets else ", sketch binary"
+    return texts.mapInArrow(_printer(n, percent, with_sets), f"{kept}, n_shingles long, digest long, hashes array<long>{more}")
 
 
-def _families(marked: DataFrame) -> DataFrame:
-    """Texts connected by equal marks: ``doc`` and ``family``. Others are left out."""
-    before = F.lag("a").over(Window.partitionBy("mark").orderBy("a"))
-    across = marked.select(F.col("doc").alias("a"), F.explode("hashes").alias("mark")).select("a", before.alias("b"))
-    within = marked.select(F.col("doc").alias("a"), F.explode("earlier").alias("b"))
-    return connected(across.where("b is not null").union(within)).select(
-        F.col("node").alias("doc"), F.col("root").alias("family"))
+def _similar(percent: int) -> Callable:
+    """Pairs of sets that their sketches don't rule out."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sketches = zip(batch.column("sketch_a").to_pylist(), batch.column("sketch_b").to_pylist())
+            most = batch.column("sizes").to_numpy() * (100 - percent)
+            apart = np.array([_apart(a, b) for a, b in sketches], np.int64)
+            yield batch.select(["a", "b"]).filter(pa.array(apart * (100 + percent) <= most))
+
+    return run
 
 
-def _different(families: DataFrame, prints: DataFrame) -> DataFrame:
-    """One row for each different set of a family, with its smallest document and its copies."""
-    return (prints.select("doc", "n_shingles", "digest").join(families, "doc")
-            .groupBy("family", "digest").agg(F.min("doc").alias("doc"), F.max("n_shingles").alias("size"),
-                                             F.count("*").alias("copies")))
+def _families(prints: DataFrame, percent: int) -> DataFrame:
+    """Different sets that may be connected by links: ``digest`` and ``family``. Others are left out."""
+    marked = prints.select("digest", F.col("n_shingles").alias("size"), F.explode("hashes").alias("mark")).repartition("mark").distinct()
+    group = Window.partitionBy("mark").orderBy("digest")
+    shared = marked.select(
+        F.col("digest").alias("a"), F.col("size").alias("size_a"), F.count("*").over(Window.partitionBy("mark")).alias("sets"),
+        F.lag("digest").over(group).alias("before"),
+        F.collect_list(F.struct(F.col("digest").alias("b"), F.col("size").alias("size_b"))).over(group.rowsBetween(-PAIRED, -1)).alias("others"))
+    shared = cut_lineage(shared.where("before is not null").select(
+        "a", "size_a", F.when(F.col("sets") > PAIRED, F.col("before")).alias("before"),
+        F.when(F.col("sets") <= PAIRED, F.filter("others", lambda x: 100 * F.least("size_a", x["size_b"]) >= percent * F.greatest("size_a", x["size_b"])))
+        .alias("others")).where("before is not null or size(others) > 0"))
+    pairs = shared.select("a", "size_a", F.explode("others").alias("x")).select(
+        "a", "x.b", (F.col("size_a") + F.col("x.size_b")).alias("sizes")).distinct()
+    sketches = prints.where("sketch is not null").groupBy("digest").agg(F.first("sketch").alias("sketch"))
+    near = (pairs.join(sketches.select(F.col("digest").alias("a"), F.col("sketch").alias("sketch_a")), "a")
+            .join(sketches.select(F.col("digest").alias("b"), F.col("sketch").alias("sketch_b")), "b")
+            .mapInArrow(_similar(percent), "a long, b long"))
+    return connected(near.union(shared.where("before is not null").select("a", "before"))).select(
+        F.col("node").alias("digest"), F.col("root").alias("family"))
 
 
 def _too_large(members: DataFrame, key: str, limit: int) -> DataFrame:
@@ -242,28 +258,17 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     """
     kind = docs.schema[id_column].dataType.simpleString()
     texts = docs.select(F.col(id_column).alias("doc"), F.col(text_column).alias("text"))
-    prints = _hashed(texts.withColumn("salt", F.lit(0).cast("long")), n, percent).persist(StorageLevel.DISK_ONLY)
-    families = _families(prints)
+    prints = _hashed(texts, n, percent).persist(StorageLevel.DISK_ONLY)
     small = cut_lineage(prints.select("doc", "n_shingles", "digest"))
+    families = cut_lineage(_families(prints, percent))
     prints.unpersist()
 
-    different = cut_lineage(_different(families, small))
-    for seed in range(1, RESEEDS + 1):
-        large = _too_large(different, "family", region_size)
-        if large.isEmpty():
-            break
-        # Chance agreements chain unrelated texts. They don't recur with other ranges.
-        again = different.join(large.select("family"), "family")
-        own = again.select("doc", F.xxhash64("family").alias("salt"), F.col("digest").alias("own"))
-        finer = _families(_hashed(texts.join(_small(own), "doc"), n, percent, seed).where("digest = own"))
-        finer = finer.withColumnRenamed("family", "finer")
-        different = cut_lineage(
-            different.join(large.select("family"), "family", "left_anti").unionByName(
-                again.join(finer, "doc", "left").withColumn("family", F.coalesce("finer", "doc")).drop("finer")))
-
-    # A family of copies of one set needs no comparison.
-    wanted = (different.withColumn("sets", F.count("*").over(Window.partitionBy("family"))).where("sets > 1")
-              .select("doc", "family", F.col("digest").alias("own"), "size", "copies"))
+    # One row for each different set that has copies or a family, with its smallest document.
+    different = cut_lineage(
+        small.where("doc is not null and n_shingles > 0").groupBy("digest")
+        .agg(F.min("doc").alias("doc"), F.max("n_shingles").alias("size"), F.count("*").alias("copies"))
+        .join(families, "digest", "left").where("copies > 1 or family is not null"))
+    wanted = different.where("family is not null").select("doc", "family", F.col("digest").alias("own"), "size", "copies")
     sets = _hashed(texts.join(_small(wanted), "doc"), n, percent, with_sets=True).where("digest = own and size > 0")
     members = sets.select(F.col("family").cast("string").alias("region"), "doc", "digest", "size", "copies", "hashes",
                           F.lit(True).alias("home"), F.lit(0).alias("tile"), F.lit(False).alias("across"))
@@ -276,7 +281,7 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     counts = joined.groupBy("doc").agg(F.sum("links").alias("links"))
     chosen = different.join(counts, "doc", "left").select(
         "digest", F.col("doc").alias("chosen"), F.coalesce("links", F.col("copies") - 1).alias("links"))
-    copies = small.join(families, "doc").join(chosen, "digest")
+    copies = small.where("doc is not null").join(chosen, "digest").select("doc", "chosen", "links")
     roots = connected(joined.select(F.col("doc").alias("a"), F.col("root").alias("b"))
                       .union(copies.select("doc", "chosen")))
     linked = copies.groupBy("doc").agg(F.max("links").alias("n_links"))

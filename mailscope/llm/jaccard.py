@@ -38,7 +38,7 @@ REGION_SIZE = 4_000_000
 BROADCAST_ROWS = 1_000_000
 PIVOTS = 8
 SPLITS = 4
-# Sets with one range in common up to which all their pairs are looked at. Beyond that, all of them join one family.
+# Sets with one range in common up to which they are compared. Beyond that, all of them join one family.
 PAIRED = 200
 
 
@@ -139,38 +139,47 @@ def _hashed(texts: DataFrame, n: int, percent: int, with_sets: bool = False) ->
     return texts.mapInArrow(_printer(n, percent, with_sets), f"{kept}, n_shingles long, digest long, hashes array<long>{more}")
 
 
-def _similar(percent: int) -> Callable:
-    """Pairs of sets that their sketches don't rule out."""
+def _compared(percent: int) -> Callable:
+    """Edges that connect all sets with a common range whose sketches leave a link possible.
+
+    Rows come sorted by range. A range gives fewer edges than it has sets: one that is
+    already connected to an earlier set is not compared with the rest of that set's group.
+    """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        last, groups = None, []
         for batch in batches:
-            sketches = zip(batch.column("sketch_a").to_pylist(), batch.column("sketch_b").to_pylist())
-            most = batch.column("sizes").to_numpy() * (100 - percent)
-            apart = np.array([_apart(a, b) for a, b in sketches], np.int64)
-            yield batch.select(["a", "b"]).filter(pa.array(apart * (100 + percent) <= most))
+            edges = set()
+            for mark, sets, digest, size, sketch in zip(*(column.to_pylist() for column in batch.columns)):
+                if mark != last:
+                    last, groups = mark, []
+                if sets > PAIRED:
+                    edges.update((digest, other) for (other, *_), in groups)
+                    groups = [[(digest, size, sketch)]]
+                    continue
+                joined, apart = [(digest, size, sketch)], []
+                for group in groups:
+                    near = next((other for other, n, known in group
+                                 if 100 * min(size, n) >= percent * max(size, n)
+                                 and _apart(sketch, known) * (100 + percent) <= (size + n) * (100 - percent)), None)
+                    if near is None:
+                        apart.append(group)
+                    else:
+                        edges.add((digest, near))
+                        joined += group
+                groups = [*apart, joined]
+            yield pa.RecordBatch.from_pydict({"a": pa.array([a for a, _ in edges], pa.int64()), "b": pa.array([b for _, b in edges], pa.int64())})
 
     return run
 
 
 def _families(prints: DataFrame, percent: int) -> DataFrame:
     """Different sets that may be connected by links: ``digest`` and ``family``. Others are left out."""
-    marked = prints.select("digest", F.col("n_shingles").alias("size"), F.explode("hashes").alias("mark")).repartition("mark").distinct()
-    group = Window.partitionBy("mark").orderBy("digest")
-    shared = marked.select(
-        F.col("digest").alias("a"), F.col("size").alias("size_a"), F.count("*").over(Window.partitionBy("mark")).alias("sets"),
-        F.lag("digest").over(group).alias("before"),
-        F.collect_list(F.struct(F.col("digest").alias("b"), F.col("size").alias("size_b"))).over(group.rowsBetween(-PAIRED, -1)).alias("others"))
-    shared = cut_lineage(shared.where("before is not null").select(
-        "a", "size_a", F.when(F.col("sets") > PAIRED, F.col("before")).alias("before"),
-        F.when(F.col("sets") <= PAIRED, F.filter("others", lambda x: 100 * F.least("size_a", x["size_b"]) >= percent * F.greatest("size_a", x["size_b"])))
-        .alias("others")).where("before is not null or size(others) > 0"))
-    pairs = shared.select("a", "size_a", F.explode("others").alias("x")).select(
-        "a", "x.b", (F.col("size_a") + F.col("x.size_b")).alias("sizes")).distinct()
-    sketches = prints.where("sketch is not null").groupBy("digest").agg(F.first("sketch").alias("sketch"))
-    near = (pairs.join(sketches.select(F.col("digest").alias("a"), F.col("sketch").alias("sketch_a")), "a")
-            .join(sketches.select(F.col("digest").alias("b"), F.col("sketch").alias("sketch_b")), "b")
-            .mapInArrow(_similar(percent), "a long, b long"))
-    return connected(near.union(shared.where("before is not null").select("a", "before"))).select(
-        F.col("node").alias("digest"), F.col("root").alias("family"))
+    marked = prints.select("digest", F.explode("hashes").alias("mark")).repartition("mark").distinct()
+    shared = marked.withColumn("sets", F.count("*").over(Window.partitionBy("mark"))).where("sets > 1")
+    sketches = prints.where("sketch is not null").groupBy("digest").agg(F.first("n_shingles").alias("size"), F.first("sketch").alias("sketch"))
+    edges = (shared.join(sketches, "digest").select("mark", "sets", "digest", "size", "sketch")
+             .repartition("mark").sortWithinPartitions("mark", "digest").mapInArrow(_compared(percent), "a long, b long"))
+    return connected(edges).select(F.col("node").alias("digest"), F.col("root").alias("family"))
 
 
 def _too_large(members: DataFrame, key: str, limit: int) -> DataFrame:

@@ -25,13 +25,16 @@ LOOKED_UP = 4
 
 def sequences(text: Column) -> Column:
     """Distinct sequences of one to three characters of a text; null gives none."""
-    characters = F.split(F.coalesce(text, F.lit("")), "")
+    def of(characters: Column) -> Column:
+        def starting(first: Column, at: Column) -> Column:
+            second, third = F.get(characters, at + 1), F.get(characters, at + 2)
+            return F.array(first, F.concat(first, second), F.concat(first, second, third))
 
-    def starting(first: Column, at: Column) -> Column:
-        second, third = F.get(characters, at + 1), F.get(characters, at + 2)
-        return F.array(first, F.concat(first, second), F.concat(first, second, third))
+        return F.flatten(F.transform(characters, starting))
 
-    return F.array_compact(F.array_distinct(F.flatten(F.transform(characters, starting))))
+    # in an array of one, so that the text is split once and not for each character
+    split = F.array(F.split(F.coalesce(text, F.lit("")), ""))
+    return F.array_compact(F.array_distinct(F.flatten(F.transform(split, of))))
 
 
 def _current_versions(spark: SparkSession, table: str) -> list[str]:

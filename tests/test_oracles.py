@@ -2,7 +2,7 @@
 
 import pytest
 
-from mailscope.plans import alerts, corpus, index, links, mailbox, streams, topic
+from mailscope.plans import alerts, breaches, corpus, index, links, mailbox, streams, topic
 from tests.oracle import assert_same
 
 CASES = [
@@ -11,6 +11,7 @@ CASES = [
     ("first_contact_alerts", alerts.first_contact_alerts, alerts.FIRST_CONTACT_ALERTS_SQL),
     ("links_changed_after_delivery", alerts.links_changed_after_delivery, alerts.LINKS_CHANGED_AFTER_DELIVERY_SQL),
     ("verdict_link_evidence", alerts.verdict_link_evidence, alerts.VERDICT_LINK_EVIDENCE_SQL),
+    ("breach_report", breaches.breach_report, breaches.BREACH_REPORT_SQL),
     ("raw_decode", topic.raw_decode, topic.RAW_DECODE_SQL),
     ("raw_quality_counts", topic.raw_quality_counts, topic.RAW_QUALITY_COUNTS_SQL),
     ("date_normalize", corpus.date_normalize, corpus.DATE_NORMALIZE_SQL),

@@ -5,8 +5,10 @@ import re
 
 import pytest
 
+from mailscope.llm import jaccard
 from mailscope.llm.graph import connected
 from mailscope.llm.jaccard import near_duplicates
+from mailscope.session import freed_shuffles
 
 
 def shingles(text, n):
@@ -69,3 +71,27 @@ def test_components_of_a_long_path(spark):
     edges = [(i, i + 1) for i in range(40)] + [(100, 90), (90, 95), (7, 7)]
     found = connected(spark.createDataFrame(edges, "a long, b long"))
     assert {tuple(r) for r in found.collect()} == {(i, 0) for i in range(41)} | {(90, 90), (95, 90), (100, 90)}
+
+
+def test_near_copies_give_few_edges(spark, monkeypatch):
+    """Copies of one made-up text, each with a few changed words, have many word ranges in common."""
+    draw, found = random.Random(2), []
+    base, rows = [f"w{i}" for i in range(200)], []
+    for i in range(80):
+        words = list(base)
+        for _ in range(2):
+            words[draw.randrange(len(words))] = f"x{draw.randrange(9999)}"
+        rows.append((i, " ".join(words)))
+    monkeypatch.setattr(jaccard, "connected", lambda edges: found.append(edges.distinct().count()) or connected(edges))
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    assert {r["component_id"] for r in near_duplicates(docs, n=5, percent=80).collect()} == {0}
+    assert found[0] < 2 * len(rows)
+
+
+def test_finished_jobs_free_their_shuffle_files(spark, tmp_path):
+    setting, before = "spark.sql.classic.shuffleDependency.fileCleanup.enabled", "false"
+    spark.conf.set(setting, before)
+    with freed_shuffles(spark):
+        assert spark.conf.get(setting) == "true"
+        spark.range(100).repartition(3).write.parquet(f"{tmp_path}/rows")
+    assert spark.conf.get(setting) == before and spark.read.parquet(f"{tmp_path}/rows").count() == 100

@@ -103,10 +103,14 @@ def normalized_requests(requests: DataFrame) -> DataFrame:
 
 
 def access_export(index: DataFrame, requests: DataFrame) -> DataFrame:
-    """For each access request, every stored email naming its address, with the role."""
+    """For each access request, every stored email naming its address, with the role.
+
+    The roles of an address are put together before requests are joined: many requests
+    may name one address, and their rows then need no shuffle.
+    """
     access = (normalized_requests(requests)
               .where((F.col("kind") == "access") & F.col("address").isNotNull())
-              .select("request_id", F.col("address").alias("addr")))
+              .select("request_id", F.col("address").alias("addr")).distinct())
     roles = index.select(
         "doc_id", "message_id", "date", "subject", "prediction",
         F.explode(F.array(
@@ -114,11 +118,10 @@ def access_export(index: DataFrame, requests: DataFrame) -> DataFrame:
             F.struct(address_of("receiver").alias("addr"), F.lit("receiver").alias("role")))).alias("r"))
     roles = roles.select("doc_id", "message_id", "date", "subject", "prediction", "r.addr", "r.role") \
         .where(F.col("addr").isNotNull())
-    matched = roles.join(access, "addr")
-    return (matched.groupBy("request_id", "doc_id")
-            .agg(F.collect_set("role").alias("roles"),
-                 F.first("message_id").alias("message_id"), F.first("date").alias("date"),
-                 F.first("subject").alias("subject"), F.first("prediction").alias("prediction"))
+    named = roles.groupBy("addr", "doc_id").agg(
+        F.collect_set("role").alias("roles"), F.first("message_id").alias("message_id"), F.first("date").alias("date"),
+        F.first("subject").alias("subject"), F.first("prediction").alias("prediction"))
+    return (named.join(access, "addr")
             .select("request_id", "doc_id",
                     F.when(F.size("roles") > 1, "both").otherwise(F.col("roles")[0]).alias("role"),
                     "message_id", "date", "subject", "prediction"))

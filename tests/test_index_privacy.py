@@ -75,6 +75,19 @@ def test_access_export_roles(spark):
     assert got == {(1, "d1"): "both", (1, "d2"): "receiver"}
 
 
+def test_rows_of_many_access_requests_are_not_shuffled(spark, capsys):
+    """Made-up requests that all name the sender of every email: no step follows the join that multiplies the rows."""
+    docs = spark.range(20).selectExpr("cast(id as string) doc_id", "'m' message_id", "timestamp'2024-01-01' date", "'a@x.example' sender",
+                                      "'b@x.example' receiver", "'s' subject", "1.0D prediction")
+    reqs = spark.range(30).selectExpr("id request_id", "timestamp'2024-01-01' received_at", "'a@x.example' address", "'access' kind",
+                                      "cast(null as string) replacement")
+    found = PV.access_export(docs, reqs)
+    assert found.count() == 600
+    found.explain()
+    plan = capsys.readouterr().out
+    assert "Join" in plan and "Exchange hash" not in plan[:plan.index("Join")] and "Aggregate" not in plan[:plan.index("Join")]
+
+
 def test_masking_keeps_shape(spark):
     # made-up address for the test
     df = spark.createDataFrame([("Ann <Ann.B2@x.example>",), (None,)], "s string")

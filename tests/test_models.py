@@ -5,6 +5,7 @@ import tempfile
 from pyspark.sql import functions as F
 
 from mailscope.operators import metrics as M
+from mailscope.operators import model
 from mailscope.plans import corpus, models
 
 
@@ -85,3 +86,10 @@ def test_promotion_serves_the_better_model(spark, small):
     assert candidate["serving"] == (candidate["auc"] >= current["auc"]) != current["serving"]
     assert ("candidate" in models.serving_path(spark, root)) == candidate["serving"]
     assert models.batch_score(spark, small, registry=root).count() > 0
+
+
+def test_training_rows_are_spread_by_their_number(spark):
+    cores = spark.sparkContext.defaultParallelism
+    for stored, rows, parts in ((1, 50_000, cores), (9, 100, 1), (1, 1_000_000, 10)):
+        spread = model.spread(spark.range(0, rows, 1, stored))
+        assert spread.rdd.getNumPartitions() == parts and spread.count() == rows

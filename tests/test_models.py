@@ -93,3 +93,19 @@ def test_training_rows_are_spread_by_their_number(spark):
     for stored, rows, parts in ((1, 50_000, cores), (9, 100, 1), (1, 1_000_000, 10)):
         spread = model.spread(spark.range(0, rows, 1, stored))
         assert spread.rdd.getNumPartitions() == parts and spread.count() == rows
+
+
+def test_features_are_made_once_for_all_passes(spark, monkeypatch):
+    kept, fit = [], model.GBTClassifier.fit
+
+    def watched(classifier, rows):
+        kept.append(rows.storageLevel.useMemory)
+        return fit(classifier, rows)
+
+    monkeypatch.setattr(model.GBTClassifier, "fit", watched)
+    # Emails made up for this test.
+    rows = spark.createDataFrame([(f"a{i}@b.example", f"offer {i % 3}", "some words", "0", float(i % 2)) for i in range(40)],
+                                 "sender string, subject string, body string, urls string, label double")
+    model.train_hashed(rows, maxIter=1)
+    model.train_vocab(rows, label_col="label", maxIter=1)
+    assert kept == [True, True]

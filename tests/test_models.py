@@ -109,3 +109,15 @@ def test_features_are_made_once_for_all_passes(spark, monkeypatch):
     model.train_hashed(rows, maxIter=1)
     model.train_vocab(rows, label_col="label", maxIter=1)
     assert kept == [True, True]
+
+
+def test_split_rows_are_not_left_in_many_parts(spark, small, monkeypatch):
+    parts, train = [], model.train_vocab
+
+    def watched(rows, **gbt):
+        parts.append(rows.rdd.getNumPartitions())
+        return train(rows, maxIter=1, **gbt)
+
+    monkeypatch.setattr(model, "train_vocab", watched)
+    assert models.train_vocab_model(spark, small).count() == 4
+    assert parts == [1]

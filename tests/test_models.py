@@ -2,6 +2,7 @@
 
 import tempfile
 
+from pyspark.ml.feature import IDF
 from pyspark.sql import functions as F
 
 from mailscope.operators import metrics as M
@@ -121,3 +122,38 @@ def test_split_rows_are_not_left_in_many_parts(spark, small, monkeypatch):
     monkeypatch.setattr(model, "train_vocab", watched)
     assert models.train_vocab_model(spark, small).count() == 4
     assert parts == [1]
+
+
+def test_weights_of_words_are_fitted_on_stored_counts(spark, monkeypatch):
+    kept, fit = [], IDF.fit
+
+    def watched(weighing, rows):
+        kept.append(rows.storageLevel.useMemory and "body" not in rows.columns)
+        return fit(weighing, rows)
+
+    monkeypatch.setattr(IDF, "fit", watched)
+    # Emails made up for this test.
+    rows = spark.createDataFrame([(f"a{i}@b.example", f"offer {i % 3}", "some words", "0", float(i % 2)) for i in range(40)],
+                                 "sender string, subject string, body string, urls string, label double")
+    trained, _ = model.train_hashed(rows, maxIter=1)
+    assert kept == [True, True]
+    assert [type(stage).__name__ for stage in trained.stages].count("IDFModel") == 2
+    assert model.score(trained, rows).where("p between 0 and 1").count() == 40
+
+
+def test_held_out_rows_are_scored_by_all_cores(spark, monkeypatch):
+    parts, score = [], model.score
+
+    def watched(trained, rows):
+        parts.append(rows.rdd.getNumPartitions())
+        return score(trained, rows)
+
+    monkeypatch.setattr(model, "score", watched)
+    monkeypatch.setattr(model, "LEAST_ROWS", 10)
+    monkeypatch.setattr(model, "HASHED_GBT", {**model.HASHED_GBT, "maxIter": 1})
+    # Emails made up for this test, stored in one part.
+    rows = spark.range(0, 400, 1, 1).selectExpr(
+        "concat('a', id, '@b.example') sender", "concat('offer ', id % 3) subject", "'some words' body", "'0' urls", "double(id % 2) label")
+    result = models.fit_and_save(spark, rows)
+    assert result["train_rows"] + result["test_rows"] == 400
+    assert parts == [spark.sparkContext.defaultParallelism]

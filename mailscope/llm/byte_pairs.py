@@ -15,8 +15,9 @@ from __future__ import annotations
 import base64
 import json
 import os
+from collections import defaultdict
 from collections.abc import Callable, Iterator
-from itertools import accumulate
+from itertools import accumulate, count
 from zlib import crc32
 
 import numpy as np
@@ -35,8 +36,9 @@ BLOCK_CHARS = 1 << 25
 _FIRST = 0x10000
 # Stands before a word that is fully merged.
 _DONE = "!"
-# A map column is searched from its start, so its entries are dealt to many small maps.
-_MAPS = 1 << 16
+# A map column is searched from its start, so its entries are dealt to many small maps. Most
+# pairs are in none; with several times more places than entries, few of them meet a map at all.
+_MAPS = 1 << 18
 _BYTES = "ISO-8859-1"
 
 
@@ -62,9 +64,10 @@ def merges_of(ranks: dict[bytes, int]) -> dict[tuple[bytes, bytes], bytes]:
 
 
 def _literal_maps(entries: dict[str, str]) -> Column:
-    maps = [{} for _ in range(_MAPS)]
+    maps: list[dict[str, str] | None] = [None] * _MAPS
     for key, value in entries.items():
-        maps[crc32(key.encode()) % _MAPS][key] = value
+        at = crc32(key.encode()) % _MAPS
+        maps[at] = {**(maps[at] or {}), key: value}
     return F.from_json(F.lit(json.dumps(maps)), "array<map<string,string>>")
 
 
@@ -78,7 +81,7 @@ def _with(value: Column, use: Callable[[Column], Column]) -> Column:
 
 
 def encode_words(words: Column, ranks: dict[bytes, int]) -> Column:
-    """Ids of each word of an array."""
+    """Ids of each word of an array. ``ranks`` hold every single byte, as those of byte-level tokenizers do."""
     char = {piece: chr(_FIRST + rank) for piece, rank in ranks.items()}
     # Each mergeable pair leads to the merged piece, followed by the pair.
     known = {char[a] + char[b]: char[whole] + char[a] + char[b] for (a, b), whole in merges_of(ranks).items()}
@@ -88,10 +91,12 @@ def encode_words(words: Column, ranks: dict[bytes, int]) -> Column:
 
     def merge(maps: Column) -> Callable[[Column, Column], Column]:
         def lowest(joined: Column) -> Column:
-            pairs = F.regexp_extract_all(joined, F.lit("(?s)(?=(..))"), F.lit(1))
+            # A piece takes four bytes in UTF-8, so pairs are cut out by their places.
+            pairs = _with(joined.cast("binary"), lambda data: F.transform(
+                F.sequence(F.lit(1), F.octet_length(data) - 7, F.lit(4)), lambda at: F.substr(data, at, F.lit(8)).cast("string")))
             return F.array_min(F.transform(pairs, lambda pair: _find(pair, maps)))
 
-        return lambda joined, _: F.when(joined.startswith(_DONE), joined).otherwise(_with(
+        return lambda joined, _: F.when(joined.startswith(_DONE) | (F.octet_length(joined) < 8), joined).otherwise(_with(
             lowest(joined), lambda low: F.when(low.isNull(), F.concat(F.lit(_DONE), joined)).otherwise(
                 F.replace(joined, F.substring(low, 2, 2), F.substring(low, 1, 1)))))
 
@@ -113,20 +118,25 @@ def _block(docs: list, places: list, words: dict[str, int], kind: pa.DataType) -
                                        for name, x in columns.items()})
 
 
+def _numbered() -> dict[str, int]:
+    """A dictionary that gives each new key the next number."""
+    return defaultdict(count().__next__)
+
+
 def _splitter(pattern: str, block_chars: int) -> Callable:
     """Blocks of documents: their ids, their distinct words, and the places of each document's words among these."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         find = regex.compile(pattern).findall
-        docs, places, words, size, kind = [], [], {}, 0, None
+        docs, places, words, size, kind = [], [], _numbered(), 0, None
         for batch in batches:
             kind = batch.schema.field("doc").type
             for doc, text in zip(batch.column("doc").to_pylist(), batch.column("text")):
                 text = text.as_py() or ""
                 if docs and size + len(text) > block_chars:
                     yield _block(docs, places, words, kind)
-                    docs, places, words, size = [], [], {}, 0
+                    docs, places, words, size = [], [], _numbered(), 0
                 docs.append(doc)
-                places.append(np.array([words.setdefault(word, len(words)) for word in find(text)], np.int32))
+                places.append(np.fromiter(map(words.__getitem__, find(text)), np.int32))
                 size += len(text)
         if docs:
             yield _block(docs, places, words, kind)
@@ -168,5 +178,5 @@ def document_encodings(spark: SparkSession, base: str, ranks_file: str | None =
     encoded = encode_texts(read_table(spark, base, "documents"), ranks)
     return encoded.select(
         "doc_id", F.size("ids").cast("long").alias("n_tokens"),
-        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2(F.btrim(F.to_json("ids"), F.lit("[]")), 256).alias("ids_sha256"),
         F.sha2(decode_ids(F.col("ids"), ranks), 256).alias("decoded_sha256"))

@@ -41,3 +41,10 @@ def test_empty_table_has_no_ids(spark, ranks):
 def test_merges_are_recovered_from_ranks():
     ranks = {piece: i for i, piece in enumerate([b"a", b"b", b"c", b"bc", b"abc", b"zz"])}
     assert byte_pairs.merges_of(ranks) == {(b"b", b"c"): b"bc", (b"a", b"bc"): b"abc", (b"z", b"z"): b"zz"}
+
+
+def test_pairs_are_cut_out_without_regular_expressions(spark):
+    ranks = {bytes([i]): i for i in range(256)} | {b"bc": 256, b"abc": 257}
+    ids = byte_pairs.encode_words(F.array(F.lit("abcb"), F.lit("c"), F.lit("xbc")), ranks)
+    assert "regexp" not in str(ids)
+    assert spark.range(1).select(ids).first()[0] == [[257, 98], [99], [120, 256]]

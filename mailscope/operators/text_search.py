@@ -23,18 +23,20 @@ from mailscope.streaming.jobs import NO_DAY, stored_rows
 LOOKED_UP = 4
 
 
-def sequences(text: Column) -> Column:
-    """Distinct sequences of one to three characters of a text; null gives none."""
-    def of(characters: Column) -> Column:
-        def starting(first: Column, at: Column) -> Column:
-            second, third = F.get(characters, at + 1), F.get(characters, at + 2)
-            return F.array(first, F.concat(first, second), F.concat(first, second, third))
+def threes(*texts: Column) -> Column:
+    """What the texts hold from each of their places on: three characters, or fewer at an end. Each comes once; null gives none."""
+    return F.array_distinct(F.concat(*[
+        F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit("(?s)(?=(.{1,3}))."), 1) for text in texts]))
+
 
-        return F.flatten(F.transform(characters, starting))
+def starts(three: Column) -> Column:
+    """The first character, the first two and all three."""
+    return F.array(F.left(three, F.lit(1)), F.left(three, F.lit(2)), three)
 
-    # in an array of one, so that the text is split once and not for each character
-    split = F.array(F.split(F.coalesce(text, F.lit("")), ""))
-    return F.array_compact(F.array_distinct(F.flatten(F.transform(split, of))))
+
+def sequences(text: Column) -> Column:
+    """Distinct sequences of one to three characters of a text; null gives none."""
+    return F.array_distinct(F.flatten(F.transform(threes(text), starts)))
 
 
 def _current_versions(spark: SparkSession, table: str) -> list[str]:
@@ -50,9 +52,11 @@ def refresh(spark: SparkSession, table: str) -> list[str]:
     for version in added:
         documents = spark.read.parquet(f"{table}/documents/version={version}")
         day = F.coalesce(F.col("day").cast("string"), F.lit(NO_DAY))
+        # a text repeats most of its threes, so their starts are only taken once for each email
         found = documents.select(
             F.concat(F.lit(f"version={version}/day="), day, F.lit("/"), F.col("_metadata.file_name")).alias("file"),
-            F.explode(F.array_union(sequences(F.lower("subject")), sequences(F.lower("body")))).alias("sequence"))
+            F.explode(threes(F.lower("subject"), F.lower("body"))).alias("three")).select(
+            "file", F.explode(starts(F.col("three"))).alias("sequence"))
         # sorted, so that a lookup reads only the parts of the table that hold its sequences
         store.write_next(found.distinct().sortWithinPartitions("sequence"), f"{table}/sequences/{version}")
     return added

@@ -1,9 +1,11 @@
 """Searches through the index of character sequences equal full scans and skip files."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from mailscope.operators import text_search as S
 from mailscope.plans import hunting, index
+from mailscope.sources import store
 from mailscope.streaming import jobs as J
 from tests.oracle import assert_same, spark_rows
 
@@ -50,3 +52,33 @@ def test_a_host_is_not_found_inside_a_longer_one(spark):
     rows = spark.createDataFrame([(t, "bad.example") for t in texts], "text string, host string")
     found = [r[0] for r in rows.select(S.mentions(rows.text, rows.host)).collect()]
     assert found == [True, True, True, True, False, False, False, False, False, False, True]
+
+
+def test_sequences_are_all_runs_of_up_to_three_characters(spark, tmp_path):
+    # texts invented for the test, with line breaks, characters outside the basic plane and nothing at all
+    texts = ["abab", "a\r\n\u2028b", "\U0001f600\U0001f601x\U0001f600", "é", " ", "", None]
+
+    def runs(text):
+        return {text[at:at + size] for size in (1, 2, 3) for at in range(len(text or "") - size + 1)}
+
+    found = spark.createDataFrame([(t,) for t in texts], "text string").select("text", S.sequences(F.col("text"))).collect()
+    assert [(text, sorted(got)) for text, got in found] == [(text, sorted(runs(text))) for text in texts]
+    table = str(tmp_path)
+    J.upsert_index(documents(spark, [(str(i), 1, text, texts[i - 1]) for i, text in enumerate(texts)]), table, "first")
+    (version,) = S.refresh(spark, table)
+    stored = store.read_current(spark, f"{table}/sequences/{version}")
+    assert {r.sequence for r in stored.collect()} == set().union(*map(runs, texts))
+    assert stored.count() == stored.distinct().count()
+
+
+def test_the_search_index_is_made_in_one_shuffle_without_functions_for_each_character(spark, tmp_path, monkeypatch):
+    table, plans, write = str(tmp_path), [], store.write_next
+    J.upsert_index(documents(spark, [("1", 1, "one", "two")]), table, "first")
+
+    def kept(rows, folder):
+        plans.append(rows._jdf.queryExecution().optimizedPlan().toString())
+        return write(rows, folder)
+
+    monkeypatch.setattr(S.store, "write_next", kept)
+    S.refresh(spark, table)
+    assert len(plans) == 1 and plans[0].count("Aggregate") == 1 and "lambda" not in plans[0]

@@ -174,3 +174,21 @@ def test_killed_index_write_loses_nothing(spark, monkeypatch):
     assert [r["doc_id"] for r in J.stored_rows(spark, table).collect()] == ["d1"]
     J.upsert_index(batch, table, "second")
     assert sorted(r["doc_id"] for r in J.stored_rows(spark, table).collect()) == ["d1", "d2"]
+
+
+def test_fanout_keeps_only_columns_that_a_sink_or_the_model_reads(spark, odd, monkeypatch):
+    from pyspark.ml.functions import array_to_vector
+
+    columns = []
+
+    class Model:
+        def transform(self, batch):
+            columns.append(set(batch.columns))
+            return batch.withColumns({"probability": array_to_vector(F.array(F.lit(0.5), F.lit(0.5))), "prediction": F.lit(0.0)})
+
+    monkeypatch.setattr(J.MD, "load_model", lambda path: Model())
+    root = tempfile.mkdtemp(prefix="fanout-")
+    features = J.run_fanout(spark, streams._source(odd, "mail_topic"), "", root)
+    assert columns == [{*J.FEATURE_COLUMNS, "subject", "body"}]
+    predictions = J.io.read_topic_values(spark, f"{root}/predictions", "partition int, offset long")
+    assert spark_rows(features.select("partition", "offset")) == spark_rows(predictions)

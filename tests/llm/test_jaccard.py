@@ -95,3 +95,14 @@ def test_finished_jobs_free_their_shuffle_files(spark, tmp_path):
         assert spark.conf.get(setting) == "true"
         spark.range(100).repartition(3).write.parquet(f"{tmp_path}/rows")
     assert spark.conf.get(setting) == before and spark.read.parquet(f"{tmp_path}/rows").count() == 100
+
+
+def test_texts_are_split_into_words_once_to_find_families(spark, monkeypatch):
+    kinds, hashed = [], jaccard._hashed
+    monkeypatch.setattr(jaccard, "_hashed", lambda texts, n, percent, kind, *more: kinds.append(kind) or hashed(texts, n, percent, kind, *more))
+    # texts invented for the test: copies, an id that is missing or comes twice, and nothing at all
+    rows = [(1, "a b c d"), (2, "a b c d"), (None, "a b c d"), (3, None), (3, "x y z"), (4, "")]
+    found = near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert sorted(map(str, map(tuple, found.collect()))) == sorted(map(str, [
+        (1, 2, 1, 1), (2, 2, 1, 1), (None, 2, None, 0), (3, 0, 3, 0), (3, 1, 3, 0), (4, 0, 4, 0)]))
+    assert kinds == ["prints", "sets"]
